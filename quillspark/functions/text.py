@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.split() sees it: U+0009-U+000D, U+001C-U+0020,
 # U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
-WHITESPACE = (
+WHITESPACE_CHAR = (
     r"[\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+WHITESPACE = WHITESPACE_CHAR + "+"
 
 # Link prefixes, tested case-sensitively at the start of a word.
 LINK_PREFIXES = ("http:", "https:", "ftp:", "mailto:", "www.")
@@ -126,12 +127,10 @@ def compound_parts(fragment: Column) -> Column:
     return F.filter(F.split(fragment, COMPOUND, -1), lambda p: p != "")
 
 
-def first_word(text: Column | str) -> Column:
-    """The first white-space separated word of a text, NULL if none."""
-    t = F.regexp_replace(F.coalesce(_col(text), F.lit("")), "^" + WHITESPACE, "")
-    w = F.regexp_extract(t, r"^([^\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}"
-                         r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)", 1)
-    return F.when(w != "", w)
+def starts_with_retweet_marker(text: Column | str) -> Column:
+    """True when the first white-space separated word is exactly 'RT'."""
+    pattern = "^" + WHITESPACE_CHAR + "*RT(" + WHITESPACE_CHAR + "|$)"
+    return F.coalesce(_col(text), F.lit("")).rlike(pattern)
 
 
 def _col(c: Column | str) -> Column:
