@@ -66,10 +66,10 @@ def merge_ranges(lines: DataFrame) -> DataFrame:
     order = Window.orderBy("min_id", "max_id", "line_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     flagged = valid.select(
-        "min_id", "max_id",
+        "min_id", "max_id", "line_no",
         F.when(F.col("min_id") <= F.max("max_id").over(before), 0).otherwise(1).alias("_start"),
     )
-    grouped = flagged.select("min_id", "max_id",
+    grouped = flagged.select("min_id", "max_id", "line_no",
                              F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
                              .alias("_grp"))
     return (grouped.groupBy("_grp")

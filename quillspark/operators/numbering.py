@@ -1,8 +1,8 @@
 """Exact ascending numbering of distinct values without a single-task window.
 
 A bare ``row_number() OVER (ORDER BY id)`` moves every id into one task.
-Instead the distinct ids are range-partitioned and sorted inside each
-partition; each id gets its index inside the partition from
+Instead the distinct ids are range-partitioned, sorted inside each
+partition and checkpointed; each id gets its index inside the partition from
 ``monotonically_increasing_id`` (partition index in the high bits, row index
 in the low 33 bits), and a table with one row per partition supplies the
 number of ids in all earlier partitions.  That table has as many rows as
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillspark.session import shared_root
+
 _ROW_BITS = 33
 
 
@@ -33,6 +35,11 @@ def number_distinct(df: DataFrame, col: str, pos_col: str = "pos",
     """Distinct non-NULL values of ``col`` with their 0-based ascending number."""
     ids = df.select(col).where(F.col(col).isNotNull()).distinct()
     ranged = ids.repartitionByRange(_partitions(df, n_partitions), col).sortWithinPartitions(col)
+    # Both the partition sizes and the local indexes must see the very same
+    # partitioning; a reliable checkpoint fixes it (range bounds come from a
+    # sample, so two evaluations could cut at different ids).
+    shared_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     part = F.spark_partition_id()
     local = ranged.select(
         col,
