@@ -38,11 +38,13 @@ def magnitude_class_sql(x: str) -> str:
 
 
 # Lowest and highest id of magnitude class k.
+# Negative bounds shift -1 instead of negating a power of two, so the class
+# of -2^63 does not overflow.
 _CLASS_LOW = ("(CASE WHEN {k} > 0 THEN shiftleft(1L, {k} - 1) WHEN {k} = 0 THEN 0L "
-              "ELSE -shiftleft(1L, -{k} - 1) END)")
+              "ELSE shiftleft(-1L, -{k} - 1) END)")
 _CLASS_HIGH = ("(CASE WHEN {k} > 0 THEN shiftleft(1L, {k} - 1) + (shiftleft(1L, {k} - 1) - 1) "
                "WHEN {k} >= -1 THEN CAST({k} AS BIGINT) "
-               "ELSE -shiftleft(1L, -{k} - 2) - 1 END)")
+               "ELSE shiftleft(-1L, -{k} - 2) - 1 END)")
 
 
 def _pieces(ranges: DataFrame, lo: str, hi: str) -> DataFrame:

@@ -123,3 +123,13 @@ def test_merge_ranges_gives_disjoint_cover(spark):
                                    (7, 21, 22)], "line_no bigint, min_id bigint, max_id bigint")
     got = sorted(tuple(r) for r in iv.merge_ranges(lines).collect())
     assert got == [(0, 1, 8, 3), (1, 9, 9, 1), (2, 20, 30, 2)]
+
+
+def test_range_join_at_the_ends_of_the_long_range(spark):
+    lo, hi = -(2**63), 2**63 - 1
+    rng = spark.createDataFrame([(0, lo, -1), (1, 0, hi), (2, lo, hi)], "line_no long, min_id long, max_id long")
+    keys = [lo, lo + 1, -1, 0, 1, hi - 1, hi]
+    rows = spark.createDataFrame([(k,) for k in keys], "key long")
+    got = sorted((r["key"], r["line_no"]) for r in range_matches(rows, rng, "key").collect())
+    want = sorted([(k, 0 if k < 0 else 1) for k in keys] + [(k, 2) for k in keys])
+    assert got == want
