@@ -83,13 +83,17 @@ def split_compounds(posts: DataFrame, keys: Sequence[str] = POST_KEYS, text: str
                            "keyword")
 
 
-def hashtag_tokens(posts: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
-    """One row per hashtag occurrence with the ``keep`` columns, without positions."""
+def hashtag_list(text: str = "text"):
+    """ARRAY of the hashtag keywords of a post text, in order, repeats kept."""
     frags = F.flatten(F.transform(
         F.filter(tx.words(text), tx.is_content_word),
         lambda w: F.filter(tx.fragments(w), tx.is_hashtag)))
-    tags = F.filter(F.transform(frags, tx.hashtag_keyword), lambda h: h != "")
-    return posts.select(*keep, F.explode(tags).alias("hashtag"))
+    return F.filter(F.transform(frags, tx.hashtag_keyword), lambda h: h != "")
+
+
+def hashtag_tokens(posts: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
+    """One row per hashtag occurrence with the ``keep`` columns, without positions."""
+    return posts.select(*keep, F.explode(hashtag_list(text)).alias("hashtag"))
 
 
 def mention_tokens(posts: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
