@@ -8,6 +8,7 @@ on the executors; nothing goes through the Spark driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
@@ -61,3 +62,49 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+
+
+POST_CSV_SCHEMA = T.StructType([
+    T.StructField("post_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("_corrupt", T.StringType()),
+])
+
+
+def read_post_csv(spark: SparkSession, paths: str | list[str], line_sep: str = "\n",
+                  header: bool = False) -> DataFrame:
+    """Read post CSV files ``post_id,user_id,text`` with a declared schema.
+
+    Quoted fields may hold commas, quotes and line breaks, so files are read
+    whole (``multiLine``); pass ``line_sep="\\r\\n"`` for files with CRLF
+    record ends, or a CR stays in the last field.  The shard number comes
+    from a ``tweet_text_<n>`` part of the file path.  Spark flags records
+    with too few or too many fields as corrupt; those are parsed again by
+    the record rules of ``quillspark.sources.records``, so extra fields are
+    ignored and short records are rejected.  Output: ``file_name, shard,
+    post_id, user_id, text, record, reason`` (``reason`` NULL when accepted,
+    ``record`` the raw text of flagged records).
+    """
+    from quillspark.sources import records
+
+    df = (spark.read.schema(POST_CSV_SCHEMA)
+          .options(quote='"', escape='"', multiLine=True, lineSep=line_sep, header=header,
+                   mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt")
+          .csv(paths))
+    raw = df.select("*", F.col("_metadata.file_path").alias("file_name"))
+    fields = records.record_fields(F.col("_corrupt"))
+    flagged = F.col("_corrupt").isNotNull()
+    uid = F.when(flagged, records.field_value(fields, 1)).otherwise(F.col("user_id"))
+    uid_ok = F.coalesce(uid.rlike(records.USER_ID), F.lit(False)) & uid.try_cast("bigint").isNotNull()
+    reason = (F.when(flagged & ~records.is_complete(F.col("_corrupt"), fields), F.lit(records.UNTERMINATED))
+              .when(flagged & (F.size(fields) < 3), F.lit(records.TOO_FEW_FIELDS))
+              .when(~uid_ok, F.lit(records.BAD_USER_ID)))
+    text = F.when(flagged, records.field_value(fields, 2)).otherwise(F.col("text"))
+    post_id = F.when(flagged, records.field_value(fields, 0)).otherwise(F.col("post_id"))
+    return raw.select(
+        "file_name",
+        F.regexp_extract("file_name", records.SHARD_OF_FILE, 1).try_cast("int").alias("shard"),
+        post_id.alias("post_id"), uid.try_cast("bigint").alias("user_id"),
+        F.when(text != "", text).alias("text"),
+        F.col("_corrupt").alias("record"), reason.alias("reason"))
