@@ -1,6 +1,6 @@
-"""Graph operators on DataFrames: connected components.
+"""Graph operators on DataFrames: connected components and group PageRank.
 
-The algorithm is iterative; every round is a few joins and aggregations, and each
+Both are iterative; every round is a few joins and aggregations, and each
 round's result is checkpointed to the shared checkpoint folder so the
 lineage stays short and a lost executor costs one round, not the job.
 
@@ -66,3 +66,50 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return (nodes.select("node").distinct().join(labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
+
+
+def group_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 1e-4,
+                   max_rounds: int = 300) -> DataFrame:
+    """PageRank of members linked through groups: ``node, score``.
+
+    ``members`` has columns ``grp, node, m``: group key, member (distinct
+    within its group) and the group's multiplicity.  Two members of a group
+    are linked with weight m for each group they share, so a member b
+    receives, per group G holding it, m_G * (S_G - s_b), where s_a is a's
+    score divided by its total link weight and S_G the sum of s_a over G;
+    the member pairs are never built.  Members without links spread their
+    score evenly, the teleport share goes evenly to all, and scores sum to 1.
+    Rounds stop when no score changes by more than ``tol`` of itself, which
+    leaves an error of about damping / (1 - damping) times ``tol``.  Each
+    round brings two numbers to the Spark driver: the score of unlinked
+    members and the largest relative change.
+    """
+    spark = members.sparkSession
+    shared_root(spark)
+    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
+    linked = (members.join(sizes.where(F.col("size") >= 2), "grp")
+              .select("grp", "node", "m").checkpoint(eager=True))
+    weight = (linked.join(sizes, "grp").groupBy("node")
+              .agg(F.sum(F.col("m") * (F.col("size") - 1)).cast("double").alias("w")))
+    nodes = (members.select("node").distinct().join(weight, "node", "left")
+             .select("node", F.coalesce("w", F.lit(0.0)).alias("w")).checkpoint(eager=True))
+    n = nodes.count()
+    rank = nodes.select("node", "w", F.lit(1.0 / max(n, 1)).alias("score"))
+    for _ in range(max_rounds):
+        dangling = rank.where(F.col("w") == 0).agg(F.sum("score")).first()[0] or 0.0
+        share = rank.where(F.col("w") > 0).select("node", (F.col("score") / F.col("w")).alias("share"))
+        with_share = linked.join(share, "node")
+        group_share = with_share.groupBy("grp").agg(F.sum("share").alias("grp_share"))
+        incoming = (with_share.join(group_share, "grp")
+                    .groupBy("node")
+                    .agg(F.sum(F.col("m") * (F.col("grp_share") - F.col("share"))).alias("inc")))
+        base = (1 - damping) / n + damping * dangling / n
+        new = (rank.join(incoming, "node", "left")
+               .select("node", "w", F.col("score").alias("old"),
+                       (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("score"))
+               .checkpoint(eager=True))
+        change = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        rank = new.select("node", "w", "score")
+        if change is None or change < tol:
+            return rank.select("node", "score")
+    raise RuntimeError("pagerank did not converge")

@@ -44,3 +44,12 @@ def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("hashtag"), "component", "size"))
 
+
+
+def hashtag_pagerank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of hashtags over co-use; edge weight = number of posts holding both."""
+    sets = hashtag_sets(spark, root)
+    members = sets.select(F.array_join("tags", " ").alias("grp"), "m",
+                          F.explode("tags").alias("node"))
+    ranked = graph.group_pagerank(members, damping)
+    return ranked.select(F.col("node").alias("hashtag"), "score")

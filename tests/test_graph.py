@@ -51,3 +51,44 @@ def test_hashtag_components_match_union_find(spark, sf01):
     got = {r[0]: (r[1], r[2]) for r in hg.hashtag_components(spark, sf01).collect()}
     assert got == {h: (want[h], sizes[want[h]]) for h in nodes}
 
+
+
+def _power_iteration(groups, nodes, damping=0.85):
+    import numpy as np
+    idx = {n: i for i, n in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for m, ms in groups:
+        for a in ms:
+            for b in ms:
+                if a != b:
+                    w[idx[a], idx[b]] += m
+    n = len(nodes)
+    x = np.full(n, 1.0 / n)
+    out = w.sum(axis=1)
+    inv = np.where(out > 0, 1.0 / np.where(out > 0, out, 1), 0)
+    for _ in range(3000):
+        x = (1 - damping) / n + damping * ((x * inv) @ w + x[out == 0].sum() / n)
+    return {k: x[i] for k, i in idx.items()}
+
+
+def test_group_pagerank_matches_power_iteration(spark):
+    rnd = random.Random(2)
+    names = [f"t{i}" for i in range(25)]
+    groups = [(rnd.randint(1, 3), rnd.sample(names[:20], rnd.randint(1, 4))) for _ in range(40)]
+    rows = [(f"g{g}", m, n) for g, (m, ms) in enumerate(groups) for n in ms] + [("solo", 1, "t24")]
+    got = dict(graph.group_pagerank(spark.createDataFrame(rows, "grp string, m long, node string"),
+                                    tol=1e-7).collect())
+    want = _power_iteration(groups, sorted({r[2] for r in rows}))
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-4 * v
+
+
+def test_hashtag_pagerank_matches_power_iteration(spark, sf01):
+    from quillspark.plans.post_text import _HASHTAG_LIST_SQL
+    sets = [r[0] for r in duck_for(sf01).execute(
+        f"SELECT list_distinct({_HASHTAG_LIST_SQL}) FROM tweet_text").fetchall() if r[0]]
+    want = _power_iteration([(1, s) for s in sets], sorted({h for s in sets for h in s}))
+    got = dict(hg.hashtag_pagerank(spark, sf01).collect())
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-3 * v
