@@ -12,6 +12,7 @@ from quillspark.plans import post_reports as pr
 from quillspark.plans import post_text as pt
 from quillspark.plans import profile_variants as pv
 from quillspark.plans import raw_records as rr
+from quillspark.plans import similar_users as su
 from rows import diff, duck_rows, spark_rows
 from conftest import duck_for
 
@@ -25,6 +26,7 @@ JOBS = [
     (kt.distinct_users, kt.DISTINCT_USERS_SQL),
     (kt.users_without_keywords, kt.USERS_WITHOUT_KEYWORDS_SQL),
     (kt.keyword_cooccurrence, kt.KEYWORD_COOCCURRENCE_SQL),
+    (su.similar_users, su.SIMILAR_USERS_SQL),
     (pt.post_words, pt.POST_WORDS_SQL),
     (pt.content_words, pt.CONTENT_WORDS_SQL),
     (pt.post_links, pt.POST_LINKS_SQL),
