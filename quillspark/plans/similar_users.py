@@ -2,16 +2,17 @@
 all pairs of users who share a popular keyword.
 
 For users u and v with keyword sets S and T, similarity is the Jaccard
-index |S & T| / |S | T|.  Let A = S & T and t = |T|.  Every user w whose
-set contains all of A and has the same size t is at least as similar to u
-as v is (its overlap with S is at least |A|), so if v is among u's five
-best (ties by smaller id), v must be among the six smallest ids of the
-group (A, t) (six, because u itself may be one of them).  The candidates of
-u are therefore the six smallest ids of each group (A', t) for every
-non-empty subset A' of S: at most 1023 subsets for a ten-keyword set, and
-a group as large as "everyone who uses the top keyword" still keeps only
-six ids (partial top-k before the shuffle).  Each candidate pair is then
-scored exactly and ranked.
+index |S & T| / |S | T| = c / (|S| + |T| - c) with c = |S & T|, which grows
+with c and falls with |T|.  Let A = S & T.  Order the users whose sets
+contain all of A by (set size, id).  Every user w before v in that order
+has overlap with S of at least |A| and a set no larger than T, so w is at
+least as similar to u as v, and wins a tie by its smaller id.  So if v is
+among u's five best, v is among the first six of A's group (six, because
+u itself may be one of them).  The candidates of u are therefore the first
+six users, by (set size, id), of the group of every non-empty subset of S:
+at most 1023 subsets for a ten-keyword set, and a group as large as
+"everyone who uses the top keyword" still keeps six users (partial top-k
+before the shuffle).  Each candidate pair is then scored exactly and ranked.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def _subsets(sets: DataFrame) -> DataFrame:
 def similar_users_of(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     sets = keyword_sets(rows)
     subs = _subsets(sets)
-    first = Window.partitionBy("sub", "n").orderBy("user_id")
+    first = Window.partitionBy("sub").orderBy("n", "user_id")
     index = (subs.withColumn("_r", F.row_number().over(first))
              .where(F.col("_r") <= neighbours + 1)
              .select("sub", F.col("user_id").alias("other_id")))
