@@ -31,8 +31,8 @@ from quillspark.session import shared_root
 from quillspark.sources import records
 from quillspark.sources.tables import SCHEMAS
 
-# Number of hash buckets of the in-place tables; a batch rewrites only the
-# buckets its keys fall in.
+# Default number of hash buckets of the in-place tables; a batch rewrites
+# only the buckets its keys fall in, so large tables want thousands.
 STORE_BUCKETS = 16
 WATERMARK_DELAY = "2 days"
 WINDOW = "1 hour"
@@ -166,30 +166,33 @@ def keyword_count_updates(rows: DataFrame) -> DataFrame:
             .groupBy("user_id", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def _counts_batch(store: str):
+def _counts_batch(store: str, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("bucket", bucket_of("user_id")).persist()
+        updates = batch.withColumn("bucket", bucket_of("user_id", buckets)).persist()
         upsert_partitions(updates, store, ["user_id", "keyword"], "bucket")
         updates.unpersist()
     return run
 
 
 def start_keyword_counts(rows: DataFrame, store: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``store`` (user_id, keyword, cnt, bucket) equal to the counts so far."""
+                         trigger: dict | None = None, buckets: int = STORE_BUCKETS) -> StreamingQuery:
+    """Keep ``store`` (user_id, keyword, cnt, bucket) equal to the counts so far.
+
+    ``buckets`` must stay the same across restarts of one store.
+    """
     w = (keyword_count_updates(rows).writeStream.outputMode("update")
-         .foreachBatch(_counts_batch(store)).option("checkpointLocation", checkpoint))
+         .foreachBatch(_counts_batch(store, buckets)).option("checkpointLocation", checkpoint))
     return _start(w, trigger)
 
 
-def _profiles_batch(counts_store: str, profile_store: str, k: int):
+def _profiles_batch(counts_store: str, profile_store: str, k: int, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("bucket", bucket_of("user_id")).persist()
+        updates = batch.withColumn("bucket", bucket_of("user_id", buckets)).persist()
         upsert_partitions(updates, counts_store, ["user_id", "keyword"], "bucket")
         users = updates.select("bucket", "user_id").distinct()
-        buckets = [r[0] for r in users.select("bucket").distinct().collect()]
-        counts = (spark.read.parquet(counts_store).where(F.col("bucket").isin(buckets))
+        touched = [r[0] for r in users.select("bucket").distinct().collect()]
+        counts = (spark.read.parquet(counts_store).where(F.col("bucket").isin(touched))
                   .join(users, ["bucket", "user_id"], "left_semi"))
         fresh = kw.top_keywords(counts, ("user_id",), k).select(
             "user_id", "keyword", "cnt", "rnk", "bucket").persist()
@@ -201,10 +204,14 @@ def _profiles_batch(counts_store: str, profile_store: str, k: int):
 
 
 def start_top_keywords(rows: DataFrame, counts_store: str, profile_store: str, checkpoint: str,
-                       k: int = kw.PROFILE_SIZE, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-user top-k profiles current after every micro-batch."""
+                       k: int = kw.PROFILE_SIZE, trigger: dict | None = None,
+                       buckets: int = STORE_BUCKETS) -> StreamingQuery:
+    """Keep per-user top-k profiles current after every micro-batch.
+
+    ``buckets`` must stay the same across restarts of one pair of stores.
+    """
     w = (keyword_count_updates(rows).writeStream.outputMode("update")
-         .foreachBatch(_profiles_batch(counts_store, profile_store, k))
+         .foreachBatch(_profiles_batch(counts_store, profile_store, k, buckets))
          .option("checkpointLocation", checkpoint))
     return _start(w, trigger)
 
