@@ -45,6 +45,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
+def _all_stars(e: DataFrame) -> bool:
+    """Every edge joins a root to a leaf: each higher end has one edge and is no lower end."""
+    ends = (e.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(e.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest node of the node's component.
 
@@ -57,8 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = _undirected(edges).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        # Done when every edge joins a root to a leaf: no lower end is also a higher end.
-        if e.join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").isEmpty():
+        if _all_stars(e):
             break
     else:
         raise RuntimeError("connected components did not converge")

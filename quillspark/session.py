@@ -1,15 +1,14 @@
 """Session helpers: where jobs keep what they write.
 
 Jobs that persist results (keyword files, stored tables, quarantine output,
-streaming checkpoints) write below the shared folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session; only a
-local session without it gets a fresh folder of its own, so tests and
-single-machine runs work unchanged.
+streaming checkpoints) write below one folder that the Spark driver and every
+executor can reach.  It is read from the session: the setting
+``spark.checkpoint.dir``, or else the folder given to
+``SparkContext.setCheckpointDir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,16 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output and checkpoints."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder for job output and checkpoints; an error if none is set."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="quillspark-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} (or SparkContext.setCheckpointDir) "
+                           "to a folder that the Spark driver and all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

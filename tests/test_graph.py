@@ -38,6 +38,25 @@ def test_components_match_union_find(spark):
     assert got == _union_find(nodes, edges)
 
 
+def _component_rows(spark, nodes, edges):
+    return sorted(map(tuple, graph.connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(edges, "a string, b string")).collect()))
+
+
+def test_leaf_shared_by_two_roots_joins_one_component(spark):
+    edges = [("a", "d"), ("c", "d"), ("b", "e"), ("c", "e")]
+    assert _component_rows(spark, "abcde", edges) == [(n, "a") for n in "abcde"]
+
+
+def test_random_sparse_graphs_give_one_row_per_node(spark):
+    for seed in range(4):
+        rnd = random.Random(seed)
+        nodes = [f"n{i:02d}" for i in range(40)]
+        edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(rnd.randint(15, 45))]
+        assert _component_rows(spark, nodes, edges) == sorted(_union_find(nodes, edges).items())
+
+
 def test_hashtag_components_match_union_find(spark, sf01):
     from quillspark.plans.post_text import _HASHTAG_LIST_SQL
     sets = [r[0] for r in duck_for(sf01).execute(
