@@ -41,31 +41,47 @@ from quillspark.llm.batches import pieces, texts_of
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 #: Words whose ids a task keeps at most; then it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+#: Signs that the tokenizer always separates from a letter before them.
+CLOSING_SIGNS = ".,;:!?|&%$#*"
 MANIFEST_SCHEMA = "path string, first_id long, has_id boolean, n_docs long, n_tokens long"
 
 
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer that never joins text across a space or line end.
+    """Encodes texts with a tokenizer that ignores case and never joins text across a space or line end.
 
-    As a mapping: the little-endian 32-bit ids of a word.  Each distinct word
-    is given to the tokenizer once.
+    As a mapping: the little-endian 32-bit ids of a word.  A word that differs
+    from a known one in case or closing signs only needs no tokenizer.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.stems: dict[str, bytes] = {}
+
+    @staticmethod
+    def _split(word: str) -> tuple[str, str]:
+        """A word's letters in lower case and its closing signs; any other word as it is."""
+        letters = word.rstrip(CLOSING_SIGNS)
+        if letters.isascii() and letters.isalpha():
+            return letters.lower(), word[len(letters):]
+        return word, ""
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        lines = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.stems.clear()
+        words = set().union(*lines).difference(self)
+        split = list(map(self._split, words))
+        new = list({x for pair in split for x in pair}.difference(self.stems))
+        for stem, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.stems[stem] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, signs) in zip(words, split):
+            self[word] = self.stems[stem] + self.stems[signs]
+        return [b"".join(map(self.__getitem__, line)) for line in lines]
 
 
 @lru_cache(maxsize=1)
