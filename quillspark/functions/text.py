@@ -37,7 +37,6 @@ WHITESPACE_CHAR = (
 WHITESPACE = WHITESPACE_CHAR + "+"
 
 # Link prefixes, tested case-sensitively at the start of a word.
-LINK_PREFIXES = ("http:", "https:", "ftp:", "mailto:", "www.")
 LINK = r"^(https?:|ftp:|mailto:|www\.)"
 
 # Runs of characters that separate fragments inside a word: everything but

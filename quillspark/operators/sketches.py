@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillspark.session import shared_root
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("cnt", T.LongType()),
@@ -56,7 +58,10 @@ def frequent_items(items: DataFrame, col: str, k: int) -> DataFrame:
     """
     summaries = items.select(F.col(col).cast("string").alias("item")).mapInPandas(
         _summarize(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+    shared_root(items.sparkSession)
+    # The summary is read twice; the input is read and counted once.
+    merged = (summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+              .checkpoint(eager=True))
     total = merged.where(F.col("item").isNull()).select(F.lit(1).alias("_one"), F.col("total"))
     counted = merged.where(F.col("item").isNotNull()).select(F.lit(1).alias("_one"), "item", "cnt")
     return (counted.join(F.broadcast(total), "_one")

@@ -59,13 +59,13 @@ FROM tweet_text WHERE user_id IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1
 def approx_heavy_keywords(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
     """Keywords holding at least ``share`` of all keyword occurrences.
 
-    Summary counts fall short by at most total / 4001, so reporting those at
-    or above 0.75 * share * total reports every keyword at ``share`` and
-    none below half of it.
+    Summaries of 4 / share counters fall short by less than a quarter of
+    share * total, so reporting counts from 0.75 * share * total on reports
+    every keyword at ``share`` and none below half of it.
     """
     rows = tables.users_keywords(spark, root)
     pieces = rows.select(F.explode(keyword_pieces("keywords")).alias("keyword"))
-    est = frequent_items(pieces, "keyword", SUMMARY_COUNTERS)
+    est = frequent_items(pieces, "keyword", math.ceil(4 / share))
     return (est.where(F.col("est") >= F.lit(0.75 * share) * F.col("total"))
             .select(F.col("item").alias("keyword"), "est"))
 
@@ -111,7 +111,10 @@ def approx_user_intervals(spark: SparkSession, root: str, size: int = 200_000) -
         acc = quantile_accuracy(m, 0.05 * size / n)
         row = ids.agg(F.percentile_approx("user_id", probs, acc).alias("q")).first()
         cuts = sorted(set(int(v) for v in row["q"]))
-    cuts = [c for c in cuts if stats["lo"] <= c < stats["hi"]]
+    if cuts and cuts[-1] >= stats["hi"]:
+        # The last range needs a user of its own: cut below the highest id.
+        below = ids.where(F.col("user_id") < stats["hi"]).agg(F.max("user_id")).first()[0]
+        cuts = sorted({c for c in cuts if c < stats["hi"]} | {below})
     bounds = [stats["lo"]] + [c + 1 for c in cuts]
     highs = cuts + [stats["hi"]]
     ranges = spark.createDataFrame([(i, lo, hi) for i, (lo, hi) in enumerate(zip(bounds, highs))],

@@ -1,41 +1,45 @@
 """Interest models learned from the keyword table with Spark MLlib.
 
-Users are described by their 50 most frequent keywords (ranked like
-profiles), each repeated 1 + floor(log2(count)) times, so a very active
-user weighs more without one account dominating, and the representation of
-a user stays bounded however many rows it has.  The vocabulary is the most
-frequent keywords over all users (``VOCAB_SIZE``), which bounds what the
-Spark driver holds: the vocabulary, k cluster centres, or k topics.
-
-* ``user_interest_clusters``: k-means on L2-normalised count vectors.
-* ``topic_profiles``: LDA topics learned from all keyword rows (online
-  variational Bayes over mini-batches), then each user's topic mixture.
-* ``keyword_embeddings``: word2vec vectors from keyword rows as sentences.
+A user is described by all of its keywords, each weighted 1 + floor(log2(count)),
+so a very active user weighs more without one account dominating.  Keywords are
+hashed to a fixed number of features, which bounds the cluster centres and
+topics that the Spark driver holds without leaving any keyword out.
+
+* ``user_interest_clusters``: k-means on L2-normalised weights.
+* ``topic_profiles``: LDA topics learned from all keyword rows in every round
+  (expectation maximisation), then each user's topic mixture.
+* ``keyword_embeddings``: factors of the counts of keywords used near each
+  other (implicit ALS); every such keyword gets a vector, and keywords, counts
+  and vectors stay distributed.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, Word2Vec
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.pieces import keyword_pieces
 from quillspark.operators import keywords as kw
+from quillspark.operators.numbering import number_distinct
+from quillspark.session import shared_root
 from quillspark.sources import tables
 
-USER_TERMS = 50
-VOCAB_SIZE = 1 << 14
+CLUSTER_FEATURES, TOPIC_FEATURES = 1 << 17, 1 << 15
+#: How far apart in a row two keywords may stand to count as used together.
+NEIGHBOURS = 5
 SEED = 17
 
 
-def user_documents(rows: DataFrame, n_terms: int = USER_TERMS) -> DataFrame:
-    """``user_id, terms``: each user's top keywords repeated by log-scaled count."""
-    top = kw.top_keywords(kw.keyword_counts(rows), ("user_id",), n_terms)
+def user_documents(rows: DataFrame) -> DataFrame:
+    """``user_id, terms``: each user's keywords repeated by log-scaled count."""
+    counts = kw.keyword_counts(rows)
     reps = (F.floor(F.log2(F.col("cnt"))) + 1).cast("int")
-    return (top.select("user_id", F.array_repeat("keyword", reps).alias("rep"))
+    return (counts.select("user_id", F.array_repeat("keyword", reps).alias("rep"))
             .groupBy("user_id").agg(F.flatten(F.collect_list("rep")).alias("terms")))
 
 
@@ -43,7 +47,7 @@ def fit_interest_clusters(rows: DataFrame, k: int = 20) -> tuple[PipelineModel,
     """Fitted k-means pipeline and the users' documents it was fitted on."""
     docs = user_documents(rows)
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=VOCAB_SIZE, minDF=2.0),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=CLUSTER_FEATURES),
         Normalizer(inputCol="tf", outputCol="features", p=2.0),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster"),
     ])
@@ -57,12 +61,12 @@ def user_interest_clusters(spark: SparkSession, root: str, k: int = 20) -> DataF
 
 
 def fit_topics(rows: DataFrame, k: int = 10, max_iter: int = 20) -> PipelineModel:
-    """LDA topics over keyword rows as documents."""
+    """LDA topics over keyword rows as documents; every round uses all rows."""
+    shared_root(rows.sparkSession)
     docs = rows.select(keyword_pieces("keywords").alias("terms")).where(F.size("terms") > 0)
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCAB_SIZE, minDF=2.0),
-        LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online", subsamplingRate=0.1,
-            featuresCol="features", topicDistributionCol="mix"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TOPIC_FEATURES),
+        LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="em", featuresCol="features", topicDistributionCol="mix"),
     ])
     return pipe.fit(docs)
 
@@ -76,12 +80,29 @@ def topic_profiles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
             .select("user_id", F.col("topic").cast("int"), "weight"))
 
 
-def keyword_embeddings(spark: SparkSession, root: str, dim: int = 50,
-                       min_count: int = 5) -> DataFrame:
-    """``keyword, vector``: a word2vec vector for every keyword used ``min_count`` times."""
-    rows = tables.users_keywords(spark, root)
-    sentences = rows.select(keyword_pieces("keywords").alias("terms")).where(F.size("terms") > 1)
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=SEED, windowSize=5,
-                     inputCol="terms", outputCol="vec").fit(sentences)
-    return model.getVectors().select(F.col("word").alias("keyword"),
-                                     vector_to_array("vector").alias("vector"))
+def neighbour_counts(rows: DataFrame) -> DataFrame:
+    """``a, b, cnt``: how often keyword b stands within ``NEIGHBOURS`` places of keyword a, in both directions."""
+    placed = rows.select(keyword_pieces("keywords").alias("ks")).select("ks", F.posexplode("ks").alias("i", "a"))
+    after = placed.select("a", F.explode(F.slice("ks", F.col("i") + 2, NEIGHBOURS)).alias("b")).where("a <> b")
+    once = after.groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
+    return (once.unionByName(once.select(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
+            .groupBy("a", "b").agg(F.sum("cnt").alias("cnt")))
+
+
+def fit_embeddings(rows: DataFrame, dim: int = 50, rounds: int = 10) -> DataFrame:
+    """``keyword, vector`` for every keyword that stands near another one."""
+    pairs = neighbour_counts(rows).checkpoint(eager=True)
+    ids = number_distinct(pairs, "a", "id").select("a", F.col("id").cast("int")).checkpoint(eager=True)
+    rated = (pairs.join(ids, "a").select(F.col("id").alias("item"), "b", "cnt")
+             .join(ids.select(F.col("a").alias("b"), F.col("id").alias("near")), "b")
+             .select("item", "near", F.log1p("cnt").cast("float").alias("weight")))
+    model = ALS(rank=dim, maxIter=rounds, implicitPrefs=True, alpha=10.0, seed=SEED,
+                userCol="item", itemCol="near", ratingCol="weight").fit(rated)
+    return (model.userFactors.join(ids, "id")
+            .select(F.col("a").alias("keyword"), F.col("features").cast("array<double>").alias("vector")))
+
+
+def keyword_embeddings(spark: SparkSession, root: str, dim: int = 50) -> DataFrame:
+    """``keyword, vector``: keywords used near the same others get similar vectors."""
+    shared_root(spark)
+    return fit_embeddings(tables.users_keywords(spark, root), dim)

@@ -8,15 +8,16 @@ a semi join, so a user inside several lines is processed once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.pieces import n_pieces
+from quillspark.functions.render import render_profiles
 from quillspark.operators import intervals as iv
 from quillspark.operators import keywords as kw
 from quillspark.operators.ranges import range_matches
 from quillspark.session import new_output_dir
-from quillspark.sources import files, tables
+from quillspark.sources import files, tables, versions
 
 # The page the original interval query reads: 200,000 users from offset 0.
 DEFAULT_OFFSET = 0
@@ -194,7 +195,6 @@ def covered_rows(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 def profiles_for_intervals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profiles of the users covered by the stored interval file, written as a profile CSV."""
-    from quillspark.functions.render import render_profiles
     out = out or new_output_dir(spark, "profiles_for_intervals")
     selected = covered_rows(_rows(spark, root), _stored(spark, root))
     files.write_table(kw.profiles(selected), f"{out}/profiles", mode="overwrite")
@@ -337,21 +337,50 @@ def pending_rows(rows: DataFrame, lines: DataFrame, log: DataFrame) -> DataFrame
 def resume_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profiles of the users no earlier run finished, appended to the profile output.
 
-    Users already present in ``<out>/profiles`` are skipped, so a repeated
-    resume never writes a user twice.
+    Users already present in ``<out>/profiles`` are not written again, so a
+    repeated resume never writes a user twice.  Only the pending users' rows
+    are returned, whatever else the output holds.
     """
     out = out or new_output_dir(spark, "resume_profiles")
     pending = pending_rows(_rows(spark, root), _stored(spark, root), tables.run_log(spark, root))
-    prof = kw.profiles(pending)
     target = f"{out}/profiles"
-    try:
-        existing = spark.read.parquet(target).select("user_id").distinct()
-        prof = prof.join(existing, "user_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    files.write_table(prof, target, mode="append")
-    return spark.read.parquet(target).select("user_id", "keyword", "cnt", "rnk")
+    fresh, existing = kw.profiles(pending), versions.read_if_present(spark, target)
+    if existing is not None:
+        fresh = fresh.join(existing.select("user_id").distinct(), "user_id", "left_anti")
+    files.write_table(fresh, target, mode="append")
+    return (spark.read.parquet(target).join(pending.select("user_id").distinct(), "user_id", "left_semi")
+            .select("user_id", "keyword", "cnt", "rnk"))
+
+
+def profiles_from_interval_file(spark: SparkSession, root: str, size: int = iv.DEFAULT_USERS_PER_INTERVAL,
+                                out: str | None = None) -> DataFrame:
+    """Write the user intervals to a file, then profile the users of that file's intervals.
+
+    Both the interval file and the profile CSV (one record per user) replace
+    those of an earlier run.  ``interval_id`` is the interval's place in the
+    file's ascending order.
+    """
+    out = out or new_output_dir(spark, "profiles_from_interval_file")
+    user_intervals(spark, root, size, out=out)
+    # One row per interval of ``size`` users, so numbering them in one task is cheap.
+    order = Window.orderBy("min_id")
+    intervals = (files.read_interval_file(spark, f"{out}/interval_file")
+                 .withColumn("interval_id", (F.row_number().over(order) - 1).cast("long")))
+    profiles = kw.profiles(covered_rows(_rows(spark, root), intervals))
+    labelled = range_matches(profiles, intervals, "user_id")
+    files.write_table(labelled.select("user_id", "interval_id", "keyword", "cnt", "rnk"), f"{out}/profiles", mode="overwrite")
+    result = spark.read.parquet(f"{out}/profiles")
+    files.write_csv(render_profiles(result), f"{out}/profile_file", mode="overwrite")
+    return result
+
+
+PROFILES_FROM_INTERVAL_FILE_SQL = f"""
+WITH d AS (SELECT user_id, (dense_rank() OVER (ORDER BY user_id) - 1) // {iv.DEFAULT_USERS_PER_INTERVAL} AS interval_id
+           FROM (SELECT DISTINCT user_id FROM users_keywords)),
+pieces AS (SELECT user_id, unnest(string_split(keywords, ' ')) AS keyword FROM users_keywords WHERE keywords IS NOT NULL
+""" + _PROFILE_TAIL_SQL + """
+SELECT user_id, interval_id, keyword, cnt, CAST(rnk AS INTEGER) AS rnk FROM ranked JOIN d USING (user_id) WHERE rnk <= 10
+"""
 
 
 RESUME_PROFILES_SQL = """

@@ -13,12 +13,12 @@ named like the tables; the test suite compares the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillspark.functions.pieces import n_pieces
+from quillspark.functions.pieces import keyword_pieces, n_pieces
 from quillspark.operators import keywords as kw
-from quillspark.operators.ranking import rank_all, top_k
+from quillspark.operators.ranking import rank_all
 from quillspark.sources import tables
 
 
@@ -89,12 +89,12 @@ def keyword_lists(spark: SparkSession, root: str) -> DataFrame:
 def user_keyword_shares(spark: SparkSession, root: str) -> DataFrame:
     """Top-ten profiles with each keyword's share of all the user's occurrences.
 
-    The user's total comes from a per-user aggregate of piece counts; both it
-    and the ranking are partitioned by user_id, so the join adds no shuffle.
+    The totals and the ranking both start from the counts per user and
+    keyword, so the table is read and split once.
     """
-    rows = _rows(spark, root)
-    totals = rows.groupBy("user_id").agg(F.sum(n_pieces("keywords")).alias("_total"))
-    ranked = kw.profiles(rows)
+    counts = kw.keyword_counts(_rows(spark, root))
+    totals = counts.groupBy("user_id").agg(F.sum("cnt").alias("_total"))
+    ranked = kw.top_keywords(counts)
     return (ranked.join(totals, "user_id")
             .select("user_id", "rnk", "keyword", "cnt",
                     (F.col("cnt") / F.col("_total")).cast("double").alias("share")))
@@ -110,6 +110,32 @@ FROM ranked r JOIN tot USING (user_id) WHERE rnk <= 10
 """
 
 
+def distinctive_keywords(spark: SparkSession, root: str, k: int = kw.PROFILE_SIZE) -> DataFrame:
+    """Each user's k most characteristic keywords: written often by the user and by few others.
+
+    The score is cnt * ln(users with keywords / users with this keyword).
+    """
+    counts = kw.keyword_counts(_rows(spark, root))
+    users = counts.select(F.count_distinct("user_id")).scalar()
+    spread = counts.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_users"))
+    scored = counts.join(spread, "keyword").withColumn(
+        "score", F.round(F.col("cnt") * F.ln(users / F.col("n_users")), 6))
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "keyword")
+    return (scored.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
+            .select("user_id", "rnk", "keyword", "cnt", "n_users", "score"))
+
+
+DISTINCTIVE_KEYWORDS_SQL = "WITH" + _COUNTS_CTE + r""", n AS (
+  SELECT keyword, count(*) AS n_users FROM counts GROUP BY keyword
+), s AS (
+  SELECT user_id, keyword, cnt, n_users,
+         round(cnt * ln((SELECT count(DISTINCT user_id) FROM counts) / n_users::DOUBLE), 6) AS score
+  FROM counts JOIN n USING (keyword)
+), r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, keyword) AS rnk FROM s)
+SELECT user_id, CAST(rnk AS INTEGER) AS rnk, keyword, cnt, n_users, score FROM r WHERE rnk <= 10
+"""
+
+
 def profiles_by_shard(spark: SparkSession, root: str) -> DataFrame:
     """Each user's top ten keywords within each source shard."""
     p = kw.profiles(_rows(spark, root), by=("user_id", "shard"))
@@ -182,7 +208,6 @@ def keyword_cooccurrence(spark: SparkSession, root: str, min_count: int = 20) ->
     keywords; the per-(pair, user) partial aggregation then shrinks the data
     before the only exchanges.
     """
-    from quillspark.functions.pieces import keyword_pieces
     rows = _rows(spark, root)
     sets = rows.select("user_id", F.array_sort(F.array_distinct(keyword_pieces("keywords"))).alias("ks"))
     firsts = sets.select("user_id", "ks", F.posexplode("ks").alias("_i", "keyword_a"))

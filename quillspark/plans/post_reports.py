@@ -16,7 +16,7 @@ from quillspark.functions.timeline import due_shard, shard_start
 from quillspark.operators import posts as po
 from quillspark.operators.ranking import rank_all
 from quillspark.session import new_output_dir
-from quillspark.sources import files, tables
+from quillspark.sources import files, tables, versions
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +40,23 @@ def extract_keywords(spark: SparkSession, root: str, out: str | None = None) ->
     return stored.select("post_id", "user_id", "shard", "keywords")
 
 
+def keywords_from_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Post CSV files ``<folder>/tweet_text_<shard>`` to keyword CSV output per shard.
+
+    Every record gives one row, with a NULL user id if the field holds none.
+    Records may span lines, so a file is read by one task; its rows are dealt
+    out again before the texts are cleaned.  A rerun replaces only the shards
+    that it reads.
+    """
+    out = out or new_output_dir(spark, "keywords_from_files")
+    posts = files.read_post_csv(spark, f"{folder}/tweet_text_*").select("shard", "user_id", "text")
+    spread = posts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files.write_table(po.extract_keywords(spread, ["shard", "user_id"]), f"{out}/rows", mode="overwrite")
+    rows = spark.read.parquet(f"{out}/rows")
+    files.write_keyword_files(rows, f"{out}/keyword_files")
+    return rows
+
+
 def load_keyword_table(spark: SparkSession, root: str, out: str | None = None,
                        n_files: int | None = None) -> DataFrame:
     """Load extracted keyword rows into the keyword table, clustered by user id.
@@ -69,18 +86,15 @@ def refresh_keyword_shard(spark: SparkSession, root: str, shard: int = 1,
                           store: str | None = None) -> DataFrame:
     """Rebuild one shard of the stored keyword rows, replacing what a previous run left.
 
-    The store is partitioned by shard and written with dynamic partition
-    overwrite: the new files of shard ``s`` are committed only when the job
-    succeeds, then replace that shard's folder, so reruns and stopped runs
-    leave neither partial nor doubled rows and other shards stay untouched.
+    The shard's rows are written aside and then become the shard's content in
+    one step, so reruns and stopped runs leave neither partial nor doubled
+    rows, a shard that has no posts any more ends empty, and other shards stay
+    untouched.  ``versions.read_store`` reads the whole store.
     """
     store = store or new_output_dir(spark, "keyword_store")
     posts = tables.tweet_text(spark, root).where(F.col("shard") == shard)
-    rows = po.extract_keywords(po.spread(posts))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard").parquet(store))
-    stored = spark.read.parquet(store).where(F.col("shard") == shard)
-    return stored.select("post_id", "user_id", F.col("shard").cast("int"), "keywords")
+    rows = po.extract_keywords(po.spread(posts)).select("post_id", "user_id", "shard", "keywords")
+    return versions.replace_part(rows, store, shard)
 
 
 def deduplicate_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -171,16 +185,16 @@ FROM tweet_text WHERE posted_at IS NOT NULL AND posted_at < {_SHARD_START_SQL}
 def shard_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source shard: rows, missing ids, empty texts, missing times, repeats, late rows.
 
-    Rows are shuffled once by post_id: the same partitioning serves the
-    per-(post, shard) counts and the "seen in an earlier shard" test.
+    The rows' flags, without their texts, are shuffled once by post_id: the
+    same partitioning serves the per-(post, shard) counts and the "seen in an
+    earlier shard" test.
     """
-    posts = tables.tweet_text(spark, root).repartition("post_id")
-    flags = posts.select(
+    flags = tables.tweet_text(spark, root).select(
         "post_id", "shard",
         F.col("user_id").isNull().cast("int").alias("nu"),
         (F.col("text").isNull() | (F.col("text") == "")).cast("int").alias("et"),
         F.col("posted_at").isNull().cast("int").alias("nt"),
-        F.coalesce(F.col("posted_at") < shard_start("shard"), F.lit(False)).cast("int").alias("lt"))
+        F.coalesce(F.col("posted_at") < shard_start("shard"), F.lit(False)).cast("int").alias("lt")).repartition("post_id")
     per_post = flags.groupBy("post_id", "shard").agg(
         F.count(F.lit(1)).alias("n"), F.sum("nu").alias("nu"), F.sum("et").alias("et"),
         F.sum("nt").alias("nt"), F.sum("lt").alias("lt"))

@@ -7,10 +7,11 @@ like the tables; the test suite compares the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions import text as tx
+from quillspark.functions.timeline import utc_day
 from quillspark.operators import keywords as kw
 from quillspark.operators import posts as po
 from quillspark.operators.ranking import top_k
@@ -236,7 +237,6 @@ SELECT shard, CAST(rnk AS INTEGER) AS rnk, hashtag, cnt FROM r WHERE rnk <= 10
 
 def hashtag_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily hashtag usage by UTC posting day, with distinct users."""
-    from quillspark.functions.timeline import utc_day
     posts = (_posts(spark, root).where(F.col("posted_at").isNotNull())
              .withColumn("day", utc_day("posted_at")))
     tags = po.hashtag_tokens(posts, ["day", "user_id"])
@@ -253,6 +253,39 @@ SELECT day, hashtag, count(*) AS cnt, count(DISTINCT user_id) AS n_users FROM t
 """
 
 
+def trending_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per UTC day the k hashtags whose number of users rose most over the seven days before.
+
+    The first seven days have no complete week before them and no rows.
+    """
+    posts = _posts(spark, root).where(F.col("posted_at").isNotNull())
+    first_day = tables.tweet_text(spark, root).select(F.min(utc_day("posted_at"))).scalar()
+    uses = po.hashtag_tokens(posts.where(F.col("user_id").isNotNull()), ["posted_at", "user_id"])
+    daily = (uses.select(utc_day("posted_at").alias("day"), "hashtag", "user_id").distinct()
+             .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_users")))
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    rising = (daily.withColumn("week_before", F.coalesce(F.sum("n_users").over(week), F.lit(0)))
+              .withColumn("rise", 7 * F.col("n_users") - F.col("week_before"))
+              .where((F.col("rise") > 0) & (F.col("day") >= F.date_add(first_day, 7))))
+    order = Window.partitionBy("day").orderBy(F.col("rise").desc(), "hashtag")
+    return (rising.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
+            .select("day", "rnk", "hashtag", "n_users", "week_before", "rise"))
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH u AS (SELECT DISTINCT CAST(posted_at AS DATE) AS day, unnest({_HASHTAG_LIST_SQL}) AS hashtag, user_id
+           FROM tweet_text WHERE user_id IS NOT NULL AND posted_at IS NOT NULL),
+d AS (SELECT day, hashtag, count(*) AS n_users FROM u GROUP BY day, hashtag),
+w AS (SELECT a.day, a.hashtag, a.n_users, CAST(coalesce(sum(b.n_users), 0) AS BIGINT) AS week_before
+      FROM d a LEFT JOIN d b ON a.hashtag = b.hashtag AND b.day BETWEEN a.day - 7 AND a.day - 1
+      GROUP BY a.day, a.hashtag, a.n_users),
+r AS (SELECT *, 7 * n_users - week_before AS rise FROM w
+      WHERE day >= (SELECT CAST(min(posted_at) AS DATE) + 7 FROM tweet_text)),
+n AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, hashtag) AS rnk FROM r WHERE rise > 0)
+SELECT day, CAST(rnk AS INTEGER) AS rnk, hashtag, n_users, week_before, rise FROM n WHERE rnk <= 10
+"""
+
+
 # ------------------------------------------------------------- mentions
 
 _MENTION_LIST_SQL = (
@@ -275,14 +308,8 @@ def mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each handle is mentioned, in how many posts and by how many users."""
     h = _handles(_posts(spark, root), ["post_id", "user_id"])
     per_post = h.groupBy("handle", "post_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
-    per_user = (per_post.groupBy("handle", "user_id")
-                .agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("p")))
-    # A post id appears under one user except in repeated records, so posts
-    # are counted distinct on their own.
-    posts = per_post.groupBy("handle").agg(F.count_distinct("post_id").alias("n_posts"))
-    users = per_user.groupBy("handle").agg(F.sum("c").alias("n_mentions"),
-                                           F.count("user_id").alias("n_authors"))
-    return users.join(posts, "handle").select("handle", "n_mentions", "n_posts", "n_authors")
+    return per_post.groupBy("handle").agg(F.sum("c").alias("n_mentions"), F.count_distinct("post_id").alias("n_posts"),
+                                          F.count_distinct("user_id").alias("n_authors"))
 
 
 MENTION_COUNTS_SQL = f"""
@@ -329,13 +356,9 @@ def link_hosts(links: DataFrame) -> DataFrame:
 def link_host_counts(spark: SparkSession, root: str) -> DataFrame:
     """Which hosts posts link to: links, distinct posts and distinct users per host."""
     links = link_hosts(po.post_links(_posts(spark, root), ["post_id", "user_id"]))
-    per_post = links.groupBy("host", "post_id").agg(F.count(F.lit(1)).alias("c"))
-    per_host = per_post.groupBy("host").agg(F.sum("c").alias("n_links"),
-                                            F.count(F.lit(1)).alias("n_posts"))
-    users = (links.where(F.col("user_id").isNotNull()).select("host", "user_id").distinct()
-             .groupBy("host").agg(F.count(F.lit(1)).alias("n_users")))
-    return (per_host.join(users, "host", "left")
-            .select("host", "n_links", "n_posts", F.coalesce("n_users", F.lit(0)).alias("n_users")))
+    per_post = links.groupBy("host", "post_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
+    return per_post.groupBy("host").agg(F.sum("c").alias("n_links"), F.count_distinct("post_id").alias("n_posts"),
+                                        F.count_distinct("user_id").alias("n_users"))
 
 
 LINK_HOST_COUNTS_SQL = ("WITH" + _WORDS_CTE + r""", l AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quillspark.functions.pieces import split_pieces
 from quillspark.functions.render import render_profiles
 from quillspark.operators import keywords as kw
 from quillspark.session import new_output_dir
-from quillspark.sources import files, tables
+from quillspark.sources import files, tables, versions
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
@@ -78,45 +80,40 @@ def _manifest_path(store: str) -> str:
     return f"{store}/manifest"
 
 
-def merged_shards(spark: SparkSession, store: str) -> tuple[int, list[int], str | None]:
-    """(version, merged shards, counts path) of the newest committed store version."""
-    try:
-        rows = spark.read.parquet(_manifest_path(store)).orderBy(F.col("version").desc()).limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 0, [], None
-        raise
-    if not rows:
+def merged_shards(spark: SparkSession, store: str, last: int) -> tuple[int, list[int], str | None]:
+    """Newest version number; shards and counts path of the fullest version without shards after ``last``."""
+    manifest = versions.read_if_present(spark, _manifest_path(store))
+    if manifest is None:
         return 0, [], None
-    return int(rows[0]["version"]), list(rows[0]["shards"]), rows[0]["path"]
+    newest = manifest.agg(F.max("version")).first()[0] or 0
+    best = (manifest.where(F.array_max("shards") <= last)
+            .orderBy(F.size("shards").desc(), F.col("version").desc()).first())
+    return (newest, list(best["shards"]), best["path"]) if best else (newest, [], None)
 
 
-def merge_shard_counts(spark: SparkSession, rows: DataFrame, store: str, shards: list[int]) -> DataFrame:
-    """Upsert the keyword counts of ``shards`` into the stored per-user counts.
+def merge_shard_counts(spark: SparkSession, rows: DataFrame, store: str, last: int) -> DataFrame:
+    """Per-user keyword counts over all shards up to ``last``, from the stored ones and the shards they lack.
 
-    The store keeps versions: the merge writes a new counts table (old counts
-    full-outer-joined with the new shard's counts on (user_id, keyword)) and
-    only then appends a manifest row naming it and the shards it holds.  A
-    shard already listed is skipped, so a rerun never adds counts twice, and
-    a stopped merge leaves an unlisted folder that readers ignore.
+    The store keeps versions.  The merge starts from the fullest version that
+    holds no later shard, adds the counts of the missing shards on (user_id,
+    keyword), writes a new counts table and only then appends a manifest row
+    naming it and the shards it holds.  So a rerun never adds counts twice, an
+    earlier shard can be run again, and a stopped merge leaves an unlisted
+    folder that readers ignore.
     """
-    version, done, path = merged_shards(spark, store)
-    todo = sorted(set(shards) - set(done))
-    if not todo:
+    newest, done, path = merged_shards(spark, store, last)
+    todo = sorted(set(range(1, last + 1)) - set(done))
+    if path is not None and not todo:
         return spark.read.parquet(path)
-    delta = kw.keyword_counts(rows.where(F.col("shard").isin(todo))).withColumnRenamed("cnt", "_new")
-    if path is None:
-        merged = delta.select("user_id", "keyword", F.col("_new").alias("cnt"))
-    else:
-        old = spark.read.parquet(path)
-        merged = (old.join(delta, ["user_id", "keyword"], "full_outer")
-                  .select("user_id", "keyword",
-                          (F.coalesce("cnt", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("cnt")))
-    new_path = f"{store}/counts/v{version + 1}"
-    files.write_table(merged, new_path, mode="overwrite")
-    entry = spark.createDataFrame([(version + 1, sorted(set(done) | set(todo)), new_path)],
+    merged = kw.keyword_counts(rows.where(F.col("shard").isin(todo)))
+    if path is not None:
+        merged = (spark.read.parquet(path).unionByName(merged)
+                  .groupBy("user_id", "keyword").agg(F.sum("cnt").alias("cnt")))
+    new_path = f"{store}/counts/{uuid.uuid4().hex}"
+    files.write_table(merged, new_path)
+    entry = spark.createDataFrame([(newest + 1, sorted(done + todo), new_path)],
                                   "version INT, shards ARRAY<INT>, path STRING")
-    entry.write.mode("append").parquet(_manifest_path(store))
+    files.write_table(entry.coalesce(1), _manifest_path(store), mode="append")
     return spark.read.parquet(new_path)
 
 
@@ -124,16 +121,11 @@ def incremental_profile_merge(spark: SparkSession, root: str, shard: int = 14,
                               store: str | None = None) -> DataFrame:
     """Merge one shard's counts into the stored counts and return refreshed top-ten profiles.
 
-    A store that does not yet hold the earlier shards is first loaded with
-    them in one merge, so the result covers every shard up to ``shard``.
+    A store that does not yet hold the earlier shards is given them in the
+    same merge, so the result covers every shard up to ``shard`` and no other.
     """
     store = store or new_output_dir(spark, "keyword_count_store")
-    rows = _rows(spark, root)
-    _, done, _ = merged_shards(spark, store)
-    earlier = [s for s in range(1, shard) if s not in done]
-    if earlier:
-        merge_shard_counts(spark, rows, store, earlier)
-    counts = merge_shard_counts(spark, rows, store, [shard])
+    counts = merge_shard_counts(spark, _rows(spark, root), store, shard)
     return kw.top_keywords(counts).select("user_id", "keyword", "cnt", "rnk")
 
 

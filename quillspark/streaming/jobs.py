@@ -27,8 +27,7 @@ from quillspark.functions.pieces import keyword_pieces
 from quillspark.functions.timeline import utc_day
 from quillspark.operators import keywords as kw
 from quillspark.operators import posts as po
-from quillspark.session import shared_root
-from quillspark.sources import records
+from quillspark.sources import records, versions
 from quillspark.sources.tables import SCHEMAS
 
 # Default number of hash buckets of the in-place tables; a batch rewrites
@@ -38,15 +37,16 @@ WATERMARK_DELAY = "2 days"
 WINDOW = "1 hour"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files landing in ``folder`` (one sub-folder per delivery).
 
-    Files are taken oldest first, ``files_per_batch`` at a time, with the
-    declared schema of ``table``.
+    A micro-batch takes all files that have landed, or the oldest
+    ``files_per_batch``, with the declared schema of ``table``.
     """
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/*"))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/*")
 
 
 def _start(writer, trigger: dict | None):
@@ -79,16 +79,23 @@ def start_post_ingest(lines: DataFrame, out: str, checkpoint: str,
 
 def start_dedup_posts(posts: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """First arrival of each post id: ``post_id, first_shard``.
+    """First arrival of each post id, written to ``out``: ``post_id, first_shard`` and the micro-batch.
 
     Seen post ids live in the state store, so a repeat is recognised however
-    far back the first copy arrived and across restarts.  Deliveries arrive
-    one shard per micro-batch, so the first arrival is the earliest shard.
+    far back the first copy arrived and across restarts.  If the first
+    micro-batch with a post holds it in several shards, the smallest counts.
+    The time of a micro-batch is kept in the checkpoint, so a repeated one
+    gives the same rows, and it replaces what its first attempt wrote.
     """
-    first = posts.select("post_id", F.col("shard").alias("first_shard")).dropDuplicates(["post_id"])
-    w = (first.writeStream.format("parquet").outputMode("append")
-         .option("path", out).option("checkpointLocation", checkpoint))
-    return _start(w, trigger)
+    arrivals = posts.select("post_id", F.struct(F.current_timestamp().alias("at"), "shard").alias("arrival"))
+    first = (arrivals.groupBy("post_id").agg(F.min("arrival").alias("first"))
+             .where(F.col("first.at") == F.current_timestamp())
+             .select("post_id", F.col("first.shard").alias("first_shard")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return _start(first.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def hourly_hashtags(posts: DataFrame) -> DataFrame:
@@ -138,26 +145,23 @@ def bucket_of(col: str, n: int = STORE_BUCKETS):
 def upsert_partitions(updates: DataFrame, store: str, keys: list[str], part: str) -> None:
     """Replace the rows of ``store`` whose ``keys`` appear in ``updates``.
 
-    Only the partitions (``part`` values) present in ``updates`` are read and
-    rewritten; the merged rows are checkpointed first, so the overwrite never
-    reads the files it replaces.  ``updates`` is used twice, so the caller
-    should cache it.
+    Only the parts (values of ``part``) present in ``updates`` are read and
+    written anew; they change over in one step, so a stopped batch loses
+    nothing and can be repeated.  ``updates`` is used twice, so the caller
+    should cache it.  ``versions.read_store`` reads the table.
     """
-    shared_root(updates.sparkSession)
     spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(part).distinct().collect()]
-    try:
-        # At most one value per partition of the store, so the list is small.
-        old = spark.read.parquet(store).where(F.col(part).isin(touched))
-        kept = old.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*old.columns))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Unable to infer schema" not in str(err):
-            raise
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(store))
+    # At most one value per part of the store, so the list is small.
+    touched = [str(r[0]) for r in updates.select(part).distinct().collect()]
+    if not touched:
+        return
+    held = versions.part_folders(spark, store)
+    merged, old = updates, [held[p] for p in touched if p in held]
+    if old:
+        before = spark.read.parquet(*old)
+        merged = (before.join(updates.select(*keys).distinct(), keys, "left_anti")
+                  .unionByName(updates.select(*before.columns)))
+    versions.replace_parts(merged, store, part, touched)
 
 
 def keyword_count_updates(rows: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def _profiles_batch(counts_store: str, profile_store: str, k: int, buckets: int)
         upsert_partitions(updates, counts_store, ["user_id", "keyword"], "bucket")
         users = updates.select("bucket", "user_id").distinct()
         touched = [r[0] for r in users.select("bucket").distinct().collect()]
-        counts = (spark.read.parquet(counts_store).where(F.col("bucket").isin(touched))
+        counts = (versions.read_store(spark, counts_store).where(F.col("bucket").isin(touched))
                   .join(users, ["bucket", "user_id"], "left_semi"))
         fresh = kw.top_keywords(counts, ("user_id",), k).select(
             "user_id", "keyword", "cnt", "rnk", "bucket").persist()

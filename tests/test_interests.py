@@ -27,7 +27,8 @@ def _made_up_rows(spark, n_users=120, seed=4):
     return spark.createDataFrame(rows, "user_id bigint, keywords string, shard int, load_seq bigint")
 
 
-def test_clusters_assign_nearest_centre_and_beat_random(spark, sf01):
+def test_clusters_assign_nearest_centre_and_beat_random(spark, sf01, monkeypatch):
+    monkeypatch.setattr(it, "CLUSTER_FEATURES", 1 << 11)  # small enough to look at all of them
     from quillspark.sources import tables
     model, docs = it.fit_interest_clusters(tables.users_keywords(spark, sf01), k=8)
     out = model.transform(docs).select("user_id", "cluster", vector_to_array("features").alias("x")).collect()
@@ -61,16 +62,19 @@ def test_embeddings_place_co_used_keywords_together(spark):
     sentences = [(" ".join(rnd.choice(grp) for _ in range(5)),)
                  for grp in (rnd.choice(groups) for _ in range(3000))]
     df = spark.createDataFrame(sentences, "keywords string")
-    from pyspark.ml.feature import Word2Vec
-    from quillspark.functions.pieces import keyword_pieces
-    model = Word2Vec(vectorSize=10, minCount=1, seed=it.SEED, maxIter=3, inputCol="terms",
-                     outputCol="v").fit(df.select(keyword_pieces("keywords").alias("terms")))
+    found = {r["keyword"]: np.array(r["vector"]) for r in it.fit_embeddings(df, dim=12).collect()}
     words = [w for grp in groups for w in grp]
-    hits = sum(1 for w in words if model.findSynonymsArray(w, 1)[0][0][:2] == w[:2])
+    units = np.array([found[w] / np.linalg.norm(found[w]) for w in words])
+    near = units @ units.T - 2 * np.eye(len(words))
+    hits = sum(words[int(i)][:2] == w[:2] for w, i in zip(words, near.argmax(axis=1)))
     assert hits >= 0.9 * len(words)
 
 
-def test_keyword_embeddings_job(spark, sf01):
-    vecs = it.keyword_embeddings(spark, sf01)
-    assert vecs.where(F.size("vector") != 50).count() == 0
-    assert vecs.select("keyword").distinct().count() == vecs.count() > 0
+def test_rare_keywords_and_long_profiles_are_whole(spark):
+    """Made-up rows: a user with 90 keywords, one of them used by nobody else."""
+    words = [f"w{i}" for i in range(89)] + ["once"]
+    rows = spark.createDataFrame([(1, " ".join(words), 1, 1), (2, "w1 w2 w3", 1, 2)],
+                                 "user_id bigint, keywords string, shard int, load_seq bigint")
+    terms = {r["user_id"]: set(r["terms"]) for r in it.user_documents(rows).collect()}
+    assert terms[1] == set(words)
+    assert {r["keyword"] for r in it.fit_embeddings(rows, dim=4, rounds=2).collect()} == set(words)

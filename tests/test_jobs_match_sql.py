@@ -21,6 +21,9 @@ JOBS = [
     (kt.keyword_counts, kt.KEYWORD_COUNTS_SQL),
     (kt.user_profiles, kt.USER_PROFILES_SQL),
     (kt.user_keyword_shares, kt.USER_KEYWORD_SHARES_SQL),
+    (kt.distinctive_keywords, kt.DISTINCTIVE_KEYWORDS_SQL),
+    (pt.trending_hashtags, pt.TRENDING_HASHTAGS_SQL),
+    (iv.profiles_from_interval_file, iv.PROFILES_FROM_INTERVAL_FILE_SQL),
     (kt.profiles_by_shard, kt.PROFILES_BY_SHARD_SQL),
     (kt.global_keyword_counts, kt.GLOBAL_KEYWORD_COUNTS_SQL),
     (kt.distinct_users, kt.DISTINCT_USERS_SQL),

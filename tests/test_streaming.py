@@ -4,21 +4,18 @@ the batch result."""
 
 from __future__ import annotations
 
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from quillspark.operators import keywords as kw
 from quillspark.operators import posts as po
+from quillspark.sources import versions
 from quillspark.sources.tables import SCHEMAS
 from quillspark.streaming import jobs
 
 
 def _land(spark, folder, i, rows, table):
-    d = f"{folder}/{i:05d}"
-    spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(d)
-    for f in os.listdir(d):
-        os.utime(os.path.join(d, f), (1_000_000 + i, 1_000_000 + i))
+    spark.createDataFrame(rows, SCHEMAS[table]).repartition(3).write.parquet(f"{folder}/{i:05d}")
 
 
 def _posts(shard, n):
@@ -57,9 +54,34 @@ def test_running_counts_and_profiles_equal_batch(spark, scratch):
                             ckpt).awaitTermination()
     batch = spark.createDataFrame(rows, SCHEMAS["users_keywords"])
     want_counts = sorted(tuple(r) for r in kw.keyword_counts(batch).collect())
-    got_counts = sorted(tuple(r) for r in spark.read.parquet(counts).select("user_id", "keyword", "cnt").collect())
+    got_counts = sorted(tuple(r) for r in versions.read_store(spark, counts).select("user_id", "keyword", "cnt").collect())
     assert got_counts == want_counts
     want_prof = sorted(tuple(r) for r in kw.profiles(batch).collect())
-    got_prof = sorted(tuple(r) for r in spark.read.parquet(profiles).select(
+    got_prof = sorted(tuple(r) for r in versions.read_store(spark, profiles).select(
         "user_id", "keyword", "cnt", "rnk").collect())
     assert got_prof == want_prof
+
+
+def test_first_arrival_is_the_smallest_shard_of_its_batch(spark, scratch):
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, land, 0, [("a", 1, "x", None, 5), ("a", 1, "x", None, 3), ("b", 1, "x", None, 4)], "tweet_text")
+    jobs.start_dedup_posts(jobs.read_stream(spark, land, "tweet_text"), out, ckpt).awaitTermination()
+    _land(spark, land, 1, [("a", 1, "x", None, 1), ("c", 1, "x", None, 2), ("b", 1, "x", None, 9)], "tweet_text")
+    jobs.start_dedup_posts(jobs.read_stream(spark, land, "tweet_text"), out, ckpt).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).select("post_id", "first_shard").collect()))
+    assert got == [("a", 3), ("b", 4), ("c", 2)]
+
+
+def test_stopped_upsert_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch):
+    store = f"{scratch}/store"
+    rows = spark.createDataFrame([(1, "a", 1, 0), (2, "b", 1, 1)], "user_id long, keyword string, cnt long, bucket int")
+    more = spark.createDataFrame([(1, "a", 5, 0)], rows.schema)
+    jobs.upsert_partitions(rows, store, ["user_id", "keyword"], "bucket")
+    with monkeypatch.context() as stop:
+        stop.setattr(versions, "_publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.upsert_partitions(more, store, ["user_id", "keyword"], "bucket")
+    assert sorted(map(tuple, versions.read_store(spark, store).collect())) == [(1, "a", 1, 0), (2, "b", 1, 1)]
+    for _ in range(2):
+        jobs.upsert_partitions(more, store, ["user_id", "keyword"], "bucket")
+    assert sorted(map(tuple, versions.read_store(spark, store).collect())) == [(1, "a", 5, 0), (2, "b", 1, 1)]
