@@ -95,7 +95,9 @@ def _near(a: str, b: str, max_bits: int):
 
 def fingerprint_groups(fps: DataFrame, max_bits: int) -> DataFrame:
     """``fp, grp``: distinct fingerprints with the lowest one reachable by links."""
-    keyed = fps.select("fp", _keys(max_bits).alias("key"))
+    # Every fingerprint becomes 64 rows, so the few bytes that they are now are dealt out first.
+    dealt = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    keyed = dealt.select("fp", _keys(max_bits).alias("key"))
     spans = (keyed.groupBy("key").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi"), F.count("fp").alias("n"))
              .where(F.col("lo") < F.col("hi")).checkpoint(eager=True))
     crowded = (keyed.join(spans.where("n > 2").select("key", "lo", "hi"), "key").checkpoint(eager=True))
