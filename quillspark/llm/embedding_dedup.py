@@ -134,7 +134,8 @@ def _compare(placed: DataFrame, length: int, least_cosine: float) -> DataFrame:
         if block is not None:
             yield block.result()
 
-    return (placed.repartition("block").sortWithinPartitions("block", "visitor")
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.repartition(tasks, "block").sortWithinPartitions("block", "visitor")
             .mapInArrow(run, "a long, b long, n_links long"))
 
 

@@ -41,46 +41,64 @@ from quillspark.llm.batches import pieces, texts_of
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 #: Words whose ids a task keeps at most; then it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 #: Signs that the tokenizer always separates from a letter before them.
 CLOSING_SIGNS = ".,;:!?|&%$#*"
 MANIFEST_SCHEMA = "path string, first_id long, has_id boolean, n_docs long, n_tokens long"
 
 
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer that ignores case and never joins text across a space or line end.
+    """Encodes texts with a tokenizer that never joins text across a space or line end.
 
-    As a mapping: the little-endian 32-bit ids of a word.  A word that differs
-    from a known one in case or closing signs only needs no tokenizer.
+    As a mapping: the little-endian 32-bit ids of a word.  New words go to the
+    tokenizer together, as one text, if their ids can be told apart: letters
+    and closing signs each end in an id that marks the end of a word.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.stems: dict[str, bytes] = {}
-
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        """A word's letters in lower case and its closing signs; any other word as it is."""
-        letters = word.rstrip(CLOSING_SIGNS)
-        if letters.isascii() and letters.isalpha():
-            return letters.lower(), word[len(letters):]
-        return word, ""
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        encode = self.tokenizer.encode
+        self.ignores_case = encode("ABC", add_special_tokens=False).ids == encode("abc", add_special_tokens=False).ids
+
+    def _folded(self, text: str) -> str:
+        """The text in lower case if that changes no id.
+
+        It might where the text may hold special tokens, which keep their
+        case, or a capital sigma, whose small form depends on its place.
+        """
+        return text.lower() if self.ignores_case and "<|" not in text and "Σ" not in text else text
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode each word by itself."""
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words of letters and closing signs as one text."""
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        last = np.cumsum([1 + (word[-1] in CLOSING_SIGNS) for word in words])
+        if not len(words) or len(ends) != last[-1]:  # a letter that the tokenizer takes apart
+            return self._learn(words)
+        cuts, raw = (4 * ends[last - 1]).tolist(), ids.tobytes()
+        self.update(zip(words, map(raw.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        lines = [t.replace("\n", " ").split(" ") for t in texts]
+        lines = [self._folded(t).replace("\n", " ").split(" ") for t in texts]
         if len(self) >= CACHED_WORDS:
             self.clear()
-            self.stems.clear()
-        words = set().union(*lines).difference(self)
-        split = list(map(self._split, words))
-        new = list({x for pair in split for x in pair}.difference(self.stems))
-        for stem, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[stem] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, signs) in zip(words, split):
-            self[word] = self.stems[stem] + self.stems[signs]
+        plain, other = [], []
+        for word in set().union(*lines).difference(self):
+            (plain if word.rstrip(CLOSING_SIGNS).isalpha() else other).append(word)
+        self._learn_together(plain)
+        self._learn(other)
         return [b"".join(map(self.__getitem__, line)) for line in lines]
 
 
@@ -208,5 +226,7 @@ def token_index(manifest: DataFrame) -> DataFrame:
                 [pa.array(reader.doc_ids, pa.int64(), mask=missing), pa.array(start + np.cumsum(lengths) - lengths),
                  pa.array(lengths), pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return manifest.select("path", "start").repartition("path").mapInArrow(
+    # A file is a few bytes here but much work, so the number of tasks must not follow the size.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("path", "start").repartition(tasks, "path").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")

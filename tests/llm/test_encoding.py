@@ -63,7 +63,7 @@ def test_encoded_documents_come_back(spark, model):
 
 def test_words_are_encoded_like_whole_texts(definition):
     library, own = Tokenizer.from_str(definition), tf.WordEncoder(definition)
-    texts = [t or "" for t in ODD_TEXTS] + random_texts() + ["a<|endoftext|> ΣΑΣ x\x1cy.\x1c! e \u0301x I'll 'S\u00a0t"]
+    texts = [t or "" for t in ODD_TEXTS] + random_texts() + ["a<|endoftext|> ΣΑΣ x\x1cy.\x1c! e \u0301x I'll 'S\u00a0t", "<|ENDOFTEXT|> THE", "İSTANBUL ǅ ẞ ÄÉ, x"]
     for text, ids in zip(texts, own.encode_all(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
