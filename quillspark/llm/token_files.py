@@ -21,7 +21,9 @@ Spark commits; files of failed attempts are in no manifest and are never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,12 +31,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quillspark.llm.batches import pieces, texts_of
 
@@ -44,6 +47,8 @@ HAS_CHECKSUMS = 0x80
 CACHED_WORDS = 2_000_000
 #: Signs that the tokenizer always separates from a letter before them.
 CLOSING_SIGNS = ".,;:!?|&%$#*"
+#: The place between a word's letters and its closing signs.
+BEFORE_SIGNS = re.compile(f"(?<=[^ {CLOSING_SIGNS}])(?=[{CLOSING_SIGNS}])")
 MANIFEST_SCHEMA = "path string, first_id long, has_id boolean, n_docs long, n_tokens long"
 
 
@@ -58,12 +63,20 @@ class WordEncoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.splitter = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        encode = self.tokenizer.encode
-        self.ignores_case = encode("ABC", add_special_tokens=False).ids == encode("abc", add_special_tokens=False).ids
+        self.ignores_case = self._ids(self.tokenizer, "ABC") == self._ids(self.tokenizer, "abc")
+        # The same model for text that is normalized already and has spaces between all its parts.
+        self.splitter.normalizer = None
+        self.splitter.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.can_split = self._ids(self.splitter, "un été , abc ...") == self._ids(self.tokenizer, "un été, abc...")
+
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _folded(self, text: str) -> str:
         """The text in lower case if that changes no id.
@@ -80,8 +93,11 @@ class WordEncoder(dict):
 
     def _learn_together(self, words: list[str]) -> None:
         """Encode words of letters and closing signs as one text."""
-        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(found.ids, "<u4")
+        text = " ".join(words)
+        if self.can_split and text.islower() and unicodedata.is_normalized("NFC", text):
+            ids = np.array(self._ids(self.splitter, BEFORE_SIGNS.sub(" ", text)), "<u4")
+        else:
+            ids = np.array(self._ids(self.tokenizer, text), "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         last = np.cumsum([1 + (word[-1] in CLOSING_SIGNS) for word in words])
         if not len(words) or len(ends) != last[-1]:  # a letter that the tokenizer takes apart
@@ -91,15 +107,26 @@ class WordEncoder(dict):
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        lines = [self._folded(t).replace("\n", " ").split(" ") for t in texts]
+        lines = pa.array([self._folded(t).replace("\n", " ") for t in texts], pa.large_string())
+        words = pc.split_pattern(lines, " ")
+        used = words.values.dictionary_encode()
+        distinct = used.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) >= CACHED_WORDS:
             self.clear()
+        found = list(map(self.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
         plain, other = [], []
-        for word in set().union(*lines).difference(self):
-            (plain if word.rstrip(CLOSING_SIGNS).isalpha() else other).append(word)
+        for i in new:
+            (plain if distinct[i].rstrip(CLOSING_SIGNS).isalpha() else other).append(distinct[i])
         self._learn_together(plain)
         self._learn(other)
-        return [b"".join(map(self.__getitem__, line)) for line in lines]
+        for i in new:
+            found[i] = self[distinct[i]]
+        ids = pa.array(found, pa.large_binary()).take(used.indices)
+        _, starts, content = ids.buffers()
+        bounds = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+        content = bytes(content or b"")
+        return [content[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
