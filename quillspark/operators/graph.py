@@ -15,7 +15,7 @@ by listing its neighbour pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.session import shared_root
@@ -95,28 +95,31 @@ def group_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     shared_root(spark)
     sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
     linked = (members.join(sizes.where(F.col("size") >= 2), "grp")
-              .select("grp", "node", "m").checkpoint(eager=True))
-    weight = (linked.join(sizes, "grp").groupBy("node")
-              .agg(F.sum(F.col("m") * (F.col("size") - 1)).cast("double").alias("w")))
+              .select("grp", "node", "m", "size").checkpoint(eager=True))
+    weight = linked.groupBy("node").agg(F.sum(F.col("m") * (F.col("size") - 1)).cast("double").alias("w"))
     nodes = (members.select("node").distinct().join(weight, "node", "left")
              .select("node", F.coalesce("w", F.lit(0.0)).alias("w")).checkpoint(eager=True))
-    n = nodes.count()
-    rank = nodes.select("node", "w", F.lit(1.0 / max(n, 1)).alias("score"))
-    for _ in range(max_rounds):
-        dangling = rank.where(F.col("w") == 0).agg(F.sum("score")).first()[0] or 0.0
-        share = rank.where(F.col("w") > 0).select("node", (F.col("score") / F.col("w")).alias("share"))
-        with_share = linked.join(share, "node")
-        group_share = with_share.groupBy("grp").agg(F.sum("share").alias("grp_share"))
-        incoming = (with_share.join(group_share, "grp")
-                    .groupBy("node")
-                    .agg(F.sum(F.col("m") * (F.col("grp_share") - F.col("share"))).alias("inc")))
-        base = (1 - damping) / n + damping * dangling / n
-        new = (rank.join(incoming, "node", "left")
-               .select("node", "w", F.col("score").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("score"))
-               .checkpoint(eager=True))
-        change = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
-        rank = new.select("node", "w", "score")
-        if change is None or change < tol:
-            return rank.select("node", "score")
+    n, unlinked = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("w") == 0)).first()
+    rank, dangling = nodes.select("node", "w", F.lit(1.0 / max(n, 1)).alias("score")), unlinked / max(n, 1)
+    # Every round reads the links by node, so they are dealt out once; a lost part comes back from the checkpoint.
+    by_node = linked.select("grp", "node", "m").repartition("node").persist()
+    group = Window.partitionBy("grp")
+    try:
+        for _ in range(max_rounds):
+            share = rank.where(F.col("w") > 0).select("node", (F.col("score") / F.col("w")).alias("share"))
+            incoming = (by_node.join(share, "node")
+                        .withColumn("others", F.sum("share").over(group) - F.col("share"))
+                        .groupBy("node").agg(F.sum(F.col("m") * F.col("others")).alias("inc")))
+            base = ((1 - damping) + damping * dangling) / max(n, 1)
+            new = (rank.join(incoming, "node", "left")
+                   .select("node", "w", F.col("score").alias("old"),
+                           (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("score"))
+                   .checkpoint(eager=True))
+            change, dangling = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")),
+                                       F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("score"))), F.lit(0.0))).first()
+            rank = new.select("node", "w", "score")
+            if change is None or change < tol:
+                return rank.select("node", "score")
+    finally:
+        by_node.unpersist()
     raise RuntimeError("pagerank did not converge")

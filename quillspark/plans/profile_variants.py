@@ -42,11 +42,12 @@ def legacy_profiles_of(rows: DataFrame, k: int = 10) -> DataFrame:
     occ = rows.select("user_id", "load_seq", F.posexplode(pieces_col).alias("pos", "keyword"))
     counts = occ.groupBy("user_id", "keyword").agg(
         F.count(F.lit(1)).alias("cnt"), F.min(F.struct("load_seq", "pos")).alias("first"))
-    multi = counts.join(users.where(F.col("n_rows") > 1).select("user_id"), "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.col("cnt").desc(), F.col("first").asc())
-    ranked = (multi.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= k)
-              .select("user_id", "keyword", "cnt", "rnk"))
-    return ranked.unionByName(singles)
+    ranked = counts.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= k)
+    # An inner join stays above the ranking; Spark would move a semi join down to the raw rows.
+    multi = (ranked.join(users.where(F.col("n_rows") > 1).select("user_id"), "user_id")
+             .select("user_id", "keyword", "cnt", "rnk"))
+    return multi.unionByName(singles)
 
 
 def legacy_profiles(spark: SparkSession, root: str) -> DataFrame:

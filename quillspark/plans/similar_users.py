@@ -17,10 +17,13 @@ before the shuffle).  Each candidate pair is then scored exactly and ranked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.operators import keywords as kw
+from quillspark.session import shared_root
 from quillspark.sources import tables
 
 NEIGHBOURS = 5
@@ -33,25 +36,30 @@ def keyword_sets(rows: DataFrame, k: int = kw.PROFILE_SIZE) -> DataFrame:
             .select("user_id", "kws", F.size("kws").alias("n")))
 
 
-def _subsets(sets: DataFrame) -> DataFrame:
-    """``user_id, n, sub``: every non-empty subset of each set, as a space-joined key."""
-    # Bit i of mask m picks the i-th keyword; the shift amounts are columns,
-    # which the SQL form of shiftleft/shiftright accepts.
-    picked = F.expr("transform(sequence(1, shiftleft(1, n) - 1), "
-                    "m -> array_join(filter(kws, (x, i) -> (shiftright(m, i) & 1) = 1), ' '))")
-    return sets.select("user_id", "n", F.explode(picked).alias("sub"))
+def _candidates(sets: DataFrame, others: int) -> DataFrame:
+    """``user_id, other_id``: for every subset of a user's set, the first ``others`` users who have it too."""
+    first = Window.partitionBy("sub").orderBy("n", "user_id")
+    level = sets.select("user_id", "n", "kws", F.posexplode("kws").alias("at", "sub"))
+    found = []
+    for _ in range(kw.PROFILE_SIZE):
+        index = (level.select("sub", "n", "user_id").withColumn("_r", F.row_number().over(first))
+                 .where(F.col("_r") <= others).groupBy("sub").agg(F.collect_list("user_id").alias("users"))
+                 .where(F.size("users") > 1))
+        shared = level.join(index, "sub").checkpoint(eager=True)
+        if shared.isEmpty():
+            break
+        found.append(shared.select("user_id", F.explode("users").alias("other_id")).distinct())
+        level = (shared.select("user_id", "n", "kws", "sub", F.posexplode("kws").alias("next", "keyword"), "at")
+                 .where(F.col("next") > F.col("at"))
+                 .select("user_id", "n", "kws", F.col("next").alias("at"), F.concat_ws(" ", "sub", "keyword").alias("sub")))
+    pairs = reduce(DataFrame.unionByName, found, sets.select("user_id", F.col("user_id").alias("other_id")))
+    return pairs.where(F.col("user_id") != F.col("other_id")).distinct()
 
 
 def similar_users_of(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    sets = keyword_sets(rows)
-    subs = _subsets(sets)
-    first = Window.partitionBy("sub").orderBy("n", "user_id")
-    index = (subs.withColumn("_r", F.row_number().over(first))
-             .where(F.col("_r") <= neighbours + 1)
-             .select("sub", F.col("user_id").alias("other_id")))
-    cands = (subs.select("user_id", "sub").join(index, "sub")
-             .where(F.col("user_id") != F.col("other_id"))
-             .select("user_id", "other_id").distinct())
+    shared_root(rows.sparkSession)
+    sets = keyword_sets(rows).checkpoint(eager=True)
+    cands = _candidates(sets, neighbours + 1)
     mine = sets.select("user_id", F.col("kws").alias("s"), F.col("n").alias("ns"))
     theirs = sets.select(F.col("user_id").alias("other_id"), F.col("kws").alias("t"),
                          F.col("n").alias("nt"))
