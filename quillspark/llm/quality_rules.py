@@ -5,7 +5,8 @@ perplexity under a character n-gram model of its language.  Spark counts the
 n-grams of all documents; modified Kneser-Ney smoothing turns the counts into
 probabilities.  Very low perplexity means repeated text, very high perplexity
 text that is not prose of that language, so each language has a lower and an
-upper bound, taken from the distribution over all its documents.
+upper bound, taken from the distribution over all its different texts that
+pass the plain counts.
 
 Characters are folded to 32 classes (a-z without case and accents, space, line
 end, digit, other letter, punctuation, other sign).  A language therefore has
@@ -40,6 +41,8 @@ PRIOR_CHARS = 600
 PASSAGE_CHARS, COMMON_LANGUAGES = 80, 4
 #: The bounds lie this many times the distance from the median to the quartile beyond the lower and upper quartile.
 BELOW, ABOVE = 6.0, 14.0
+#: That distance counts as so many bits per character at least, so that few or very similar texts leave room for others.
+LEAST_SPREAD = 0.002
 
 
 def _char_classes() -> np.ndarray:
@@ -175,22 +178,35 @@ def estimate(counts: dict[str | None, tuple[np.ndarray, np.ndarray]]) -> NgramMo
         [NgramModel.key(*r[0], r[1]) for r in rows], [r[2] for r in rows], [r[3] for r in rows])))
 
 
+def text_hash():
+    """Hash of the column ``text``; null counts as the empty text."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """``lang, gram, n`` over all characters of ``docs`` (text, lang)."""
+    """``lang, gram, n`` over all characters of ``docs`` (text, lang); copies of a text share the weight of one."""
+    spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "text_copies")
+    rows = docs.select("text", "lang", text_hash().alias("hash"), F.coalesce("lang", F.lit("")).alias("group"))
+    # Written first, so that Spark knows the size and sends a small table to the texts, not the texts to it.
+    rows.groupBy("group", "hash").agg(F.count("*").alias("copies")).where("copies > 1").write.parquet(folder)
+    weighted = rows.join(spark.read.parquet(folder), ["group", "hash"], "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
+
     def run(batches):
         found: dict[str | None, np.ndarray] = {}
         for batch in pieces(batches):
             texts, langs = texts_of(batch["text"]), batch["lang"].to_pylist()
             for lang in set(langs):
-                codes = np.concatenate([gram_codes(t) for t, x in zip(texts, langs) if x == lang])
-                found[lang] = found.get(lang, 0) + np.bincount(codes, minlength=GRAMS)
+                codes = [gram_codes(t) for t, x in zip(texts, langs) if x == lang]
+                weights = np.repeat([w for w, x in zip(batch["weight"].to_pylist(), langs) if x == lang], list(map(len, codes)))
+                found[lang] = found.get(lang, 0) + np.bincount(np.concatenate(codes), weights, GRAMS)
         for lang, counts in found.items():
             grams = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int32()),
-                                              pa.array(counts[grams], pa.int64())], ["lang", "gram", "n"])
+                                              pa.array(counts[grams], pa.float64())], ["lang", "gram", "n"])
 
-    return (docs.select("text", "lang").mapInArrow(run, "lang string, gram int, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    # Shares of copies add up to whole numbers, but for rounding.
+    return (weighted.select("text", "lang", "weight").mapInArrow(run, "lang string, gram int, n double")
+            .groupBy("lang", "gram").agg(F.round(F.sum("n")).cast("long").alias("n")))
 
 
 def fit_language_model(docs: DataFrame) -> NgramModel:
@@ -238,34 +254,39 @@ def add_findings(docs: DataFrame, model: NgramModel, columns: list[str]) -> Data
         texts, langs = texts_of(batch["text"]), batch["lang"].to_pylist()
         counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
         found = {name: pa.array(counts[:, i]) for i, name in enumerate(COUNTS)}
-        found |= {"lang": batch["lang"].cast(pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64()),
+        found |= {"lang": batch["lang"].cast(pa.string()), "text_hash": batch["_hash"], "n_chars": pa.array([len(t) for t in texts], pa.int64()),
                   "bits": pa.array([shared.value.text_bits(t, x) for t, x in zip(texts, langs)], pa.float64())}
         return pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.StructArray.from_arrays(
             list(found.values()), list(found))], [*columns, "_found"])
 
-    fields = ", ".join(f"{c}: bigint" for c in COUNTS) + ", lang: string, n_chars: bigint, bits: double"
+    fields = ", ".join(f"{c}: bigint" for c in COUNTS) + ", lang: string, text_hash: bigint, n_chars: bigint, bits: double"
     schema = docs.select(*columns, F.lit(None).cast(f"struct<{fields}>").alias("_found")).schema
-    return map_batches(docs.select(*dict.fromkeys([*columns, "text", "lang"])), run, schema)
+    return map_batches(docs.select(*dict.fromkeys([*columns, "text", "lang"]), text_hash().alias("_hash")), run, schema)
 
 
 def add_verdict(found: DataFrame) -> DataFrame:
     """``found`` with ``_found`` extended by base_failed, bits_per_char, lower, upper and kept."""
     base_failed = (F.col("_found.n_words") < MIN_WORDS) | (
         100 * F.col("_found.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_found.n_words"))
-    rows = found.select(F.col("_found.lang").alias("lang"), "_found.bits", "_found.n_chars")
-    usual = rows.groupBy("lang").agg((F.sum("bits") / F.greatest(F.sum("n_chars"), F.lit(1))).alias("usual"))
+    rows = (found.select("_found.lang", "_found.text_hash", "_found.bits", "_found.n_chars", (~base_failed).alias("good"))
+            .dropDuplicates(["lang", "text_hash"]))
+
+    def per_char(which):
+        return F.sum(F.when(which, F.col("bits"))) / F.greatest(F.sum(F.when(which, F.col("n_chars"))), F.lit(1))
+
+    usual = rows.groupBy("lang").agg(F.coalesce(per_char(F.col("good")), per_char(F.lit(True))).alias("usual"))
     rate = (F.col("bits") + PRIOR_CHARS * F.col("usual")) / (F.col("n_chars") + PRIOR_CHARS)
     named = usual.select(F.col("lang").alias("_lang"), "usual")
     quarters = (rows.join(F.broadcast(named), F.col("lang").eqNullSafe(F.col("_lang")))  # one row for each language
                 .groupBy("lang").agg(F.first("usual").alias("usual"),
-                                     F.percentile_approx(rate, [0.25, 0.5, 0.75], 10_000).alias("q")))
+                                     F.percentile_approx(F.when(F.col("good"), rate), [0.25, 0.5, 0.75], 10_000).alias("q")))
+    q, least = F.col("q"), F.lit(LEAST_SPREAD)
     bands = quarters.select(
-        F.struct("usual", (F.col("q")[0] - BELOW * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
-                 (F.col("q")[2] + ABOVE * (F.col("q")[2] - F.col("q")[1])).alias("upper")).alias("_band"),
+        F.struct("usual", (q[0] - BELOW * F.greatest(q[1] - q[0], least)).alias("lower"),
+                 (q[2] + ABOVE * F.greatest(q[2] - q[1], least)).alias("upper")).alias("_band"),
         F.col("lang").alias("_lang"))
     own = (F.col("_found.bits") + PRIOR_CHARS * F.col("_band.usual")) / (F.col("_found.n_chars") + PRIOR_CHARS)
-    # Equal rates leave no distance between the quartiles; rounding must not decide then.
-    inside = own.between(F.col("_band.lower") - 1e-6, F.col("_band.upper") + 1e-6)
+    inside = own.between(F.col("_band.lower"), F.col("_band.upper"))
     return (found.join(F.broadcast(bands), F.col("_found.lang").eqNullSafe(F.col("_lang")))
             .withColumn("_found", F.struct("_found.*", base_failed.alias("base_failed"), own.alias("bits_per_char"),
                                            F.col("_band.lower").alias("lower"), F.col("_band.upper").alias("upper"),
@@ -286,11 +307,12 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id; the counts of ``text_counts``; base_failed (fewer than 10
     words, or over 20 % repeated words); bits_per_char with the lower and upper
-    bound of its language; kept (neither base_failed nor outside the bounds).
+    bound of its language, null if all its texts are base_failed; kept (neither
+    base_failed nor outside the bounds).
     A null text counts as an empty one and fails.  An empty table gives an
     empty result.
     """
-    return _judged(docs, ["doc_id"]).select("doc_id", "_found.*").drop("lang", "n_chars", "bits")
+    return _judged(docs, ["doc_id"]).select("doc_id", "_found.*").drop("lang", "text_hash", "n_chars", "bits")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

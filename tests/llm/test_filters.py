@@ -92,6 +92,14 @@ def test_rules_reject_odd_texts_only(spark):
     assert qr.judge(empty(odd)).collect() == []
 
 
+def test_copies_do_not_narrow_the_bounds(spark):
+    rnd = random.Random(6)
+    texts = [prose(rnd, "en") for _ in range(60)]
+    rows = texts + [texts[0]] * 240 + [""] * 400  # one text in 80 % of the rows that are not empty
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").selectExpr("*", "'en' lang")
+    assert {r["doc_id"] for r in qr.judge(docs).where("kept").collect()} == set(range(300))
+
+
 def test_mixture_meets_its_targets(spark):
     rnd = random.Random(5)
     rows = [(i, prose(rnd, "en" if i % 4 else "de"), "en" if i % 4 else "de") for i in range(400)]
