@@ -6,7 +6,9 @@ n-grams of all documents; modified Kneser-Ney smoothing turns the counts into
 probabilities.  Very low perplexity means repeated text, very high perplexity
 text that is not prose of that language, so each language has a lower and an
 upper bound, taken from the distribution over all its different texts that
-pass the plain counts.
+pass the plain counts.  Letters do not tell nonsense made of ordinary words from
+prose, so the code length of neighbouring words, known from the pairs of words
+in all other texts, has an upper bound for each language too.
 
 Characters are folded to 32 classes (a-z without case and accents, space, line
 end, digit, other letter, punctuation, other sign).  A language therefore has
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.llm.batches import map_batches, pieces, texts_of
+from quillspark.llm.word_pairs import pair_bits
 from quillspark.session import new_output_dir
 
 ORDER, CLASS_BITS = 4, 5  # gram_codes joins two pairs of characters
@@ -43,6 +46,8 @@ PASSAGE_CHARS, COMMON_LANGUAGES = 80, 4
 BELOW, ABOVE = 6.0, 14.0
 #: That distance counts as so many bits per character at least, so that few or very similar texts leave room for others.
 LEAST_SPREAD = 0.002
+#: The same for pairs of words, which have no lower bound: common phrases are no fault.
+PRIOR_PAIRS, PAIRS_ABOVE, LEAST_PAIR_SPREAD = 100, 6.0, 0.05
 
 
 def _char_classes() -> np.ndarray:
@@ -264,33 +269,53 @@ def add_findings(docs: DataFrame, model: NgramModel, columns: list[str]) -> Data
     return map_batches(docs.select(*dict.fromkeys([*columns, "text", "lang"]), text_hash().alias("_hash")), run, schema)
 
 
-def add_verdict(found: DataFrame) -> DataFrame:
-    """``found`` with ``_found`` extended by base_failed, bits_per_char, lower, upper and kept."""
+def _rate(bits: str, n: str, usual: str, prior: int):
+    """Code length of one character or pair, with ``prior`` usual ones added."""
+    return (F.col(bits) + prior * F.col(usual)) / (F.col(n) + prior)
+
+
+def add_verdict(found: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``found`` with ``_found`` extended by base_failed, the rates of characters and pairs, their bounds, and kept.
+
+    ``pairs`` are the code lengths of word pairs by text hash.
+    """
     base_failed = (F.col("_found.n_words") < MIN_WORDS) | (
         100 * F.col("_found.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_found.n_words"))
-    rows = (found.select("_found.lang", "_found.text_hash", "_found.bits", "_found.n_chars", (~base_failed).alias("good"))
-            .dropDuplicates(["lang", "text_hash"]))
-
-    def per_char(which):
-        return F.sum(F.when(which, F.col("bits"))) / F.greatest(F.sum(F.when(which, F.col("n_chars"))), F.lit(1))
-
-    usual = rows.groupBy("lang").agg(F.coalesce(per_char(F.col("good")), per_char(F.lit(True))).alias("usual"))
-    rate = (F.col("bits") + PRIOR_CHARS * F.col("usual")) / (F.col("n_chars") + PRIOR_CHARS)
-    named = usual.select(F.col("lang").alias("_lang"), "usual")
-    quarters = (rows.join(F.broadcast(named), F.col("lang").eqNullSafe(F.col("_lang")))  # one row for each language
-                .groupBy("lang").agg(F.first("usual").alias("usual"),
-                                     F.percentile_approx(F.when(F.col("good"), rate), [0.25, 0.5, 0.75], 10_000).alias("q")))
-    q, least = F.col("q"), F.lit(LEAST_SPREAD)
-    bands = quarters.select(
-        F.struct("usual", (q[0] - BELOW * F.greatest(q[1] - q[0], least)).alias("lower"),
-                 (q[2] + ABOVE * F.greatest(q[2] - q[1], least)).alias("upper")).alias("_band"),
+    sums = pairs.select(F.struct("text_hash", "pair_bits", "n_pairs").alias("_pairs"))
+    found = (found.join(sums, F.col("_found.text_hash") == F.col("_pairs.text_hash"), "left")
+             .withColumn("_found", F.struct("_found.*", F.coalesce("_pairs.pair_bits", F.lit(0.0)).alias("pair_bits"),
+                                            F.coalesce("_pairs.n_pairs", F.lit(0)).alias("n_pairs"), base_failed.alias("base_failed")))
+             .drop("_pairs"))
+    rows = found.select("_found.*").withColumn("good", ~F.col("base_failed")).dropDuplicates(["lang", "text_hash"])
+
+    def usual(bits, n):
+        good, every = (F.sum(F.when(which, F.col(bits))) / F.greatest(F.sum(F.when(which, F.col(n))), F.lit(1))
+                       for which in (F.col("good"), F.lit(True)))
+        return F.coalesce(good, every)
+
+    def quarters(rate):
+        return F.percentile_approx(F.when(F.col("good"), rate), [0.25, 0.5, 0.75], 10_000)
+
+    named = rows.groupBy(F.col("lang").alias("_lang")).agg(usual("bits", "n_chars").alias("usual"),
+                                                           usual("pair_bits", "n_pairs").alias("usual_pair"))
+    spread = (rows.join(F.broadcast(named), F.col("lang").eqNullSafe(F.col("_lang")))  # one row for each language
+              .groupBy("lang").agg(F.first("usual").alias("usual"), F.first("usual_pair").alias("usual_pair"),
+                                   quarters(_rate("bits", "n_chars", "usual", PRIOR_CHARS)).alias("q"),
+                                   quarters(_rate("pair_bits", "n_pairs", "usual_pair", PRIOR_PAIRS)).alias("p")))
+    q, p, least = F.col("q"), F.col("p"), F.lit(LEAST_SPREAD)
+    bands = spread.select(
+        F.struct("usual", "usual_pair", (q[0] - BELOW * F.greatest(q[1] - q[0], least)).alias("lower"),
+                 (q[2] + ABOVE * F.greatest(q[2] - q[1], least)).alias("upper"),
+                 (p[2] + PAIRS_ABOVE * F.greatest(p[2] - p[1], F.lit(LEAST_PAIR_SPREAD))).alias("pair_upper")).alias("_band"),
         F.col("lang").alias("_lang"))
-    own = (F.col("_found.bits") + PRIOR_CHARS * F.col("_band.usual")) / (F.col("_found.n_chars") + PRIOR_CHARS)
-    inside = own.between(F.col("_band.lower"), F.col("_band.upper"))
+    own = _rate("_found.bits", "_found.n_chars", "_band.usual", PRIOR_CHARS)
+    own_pair = _rate("_found.pair_bits", "_found.n_pairs", "_band.usual_pair", PRIOR_PAIRS)
+    inside = own.between(F.col("_band.lower"), F.col("_band.upper")) & (own_pair <= F.col("_band.pair_upper"))
     return (found.join(F.broadcast(bands), F.col("_found.lang").eqNullSafe(F.col("_lang")))
-            .withColumn("_found", F.struct("_found.*", base_failed.alias("base_failed"), own.alias("bits_per_char"),
-                                           F.col("_band.lower").alias("lower"), F.col("_band.upper").alias("upper"),
-                                           (~base_failed & inside).alias("kept")))
+            .withColumn("_found", F.struct("_found.*", own.alias("bits_per_char"), F.col("_band.lower").alias("lower"),
+                                           F.col("_band.upper").alias("upper"), own_pair.alias("bits_per_pair"),
+                                           F.col("_band.pair_upper").alias("pair_upper"),
+                                           (~F.col("_found.base_failed") & inside).alias("kept")))
             .drop("_lang", "_band"))
 
 
@@ -298,8 +323,9 @@ def _judged(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Findings are written once, as their distribution sets the bounds that they are then held against."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "quality_rules")
-    add_findings(docs, fit_language_model(docs), columns).write.parquet(folder)
-    return add_verdict(spark.read.parquet(folder))
+    add_findings(docs, fit_language_model(docs), columns).write.parquet(f"{folder}/found")
+    pair_bits(docs.select("text", text_hash().alias("text_hash"))).write.parquet(f"{folder}/pairs")
+    return add_verdict(spark.read.parquet(f"{folder}/found"), spark.read.parquet(f"{folder}/pairs"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -307,12 +333,13 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id; the counts of ``text_counts``; base_failed (fewer than 10
     words, or over 20 % repeated words); bits_per_char with the lower and upper
-    bound of its language, null if all its texts are base_failed; kept (neither
-    base_failed nor outside the bounds).
+    bound of its language, and bits_per_pair with its upper bound, pair_upper;
+    kept (neither base_failed nor outside the bounds).  Bounds are null if all
+    texts of a language are base_failed.
     A null text counts as an empty one and fails.  An empty table gives an
     empty result.
     """
-    return _judged(docs, ["doc_id"]).select("doc_id", "_found.*").drop("lang", "text_hash", "n_chars", "bits")
+    return _judged(docs, ["doc_id"]).select("doc_id", "_found.*").drop("lang", "text_hash", "n_chars", "bits", "pair_bits", "n_pairs")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

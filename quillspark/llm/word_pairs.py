@@ -1,13 +1,15 @@
-"""How usual the word pairs of a text are in all other texts.
+"""How usual the neighbours of a text's words are in all other texts.
 
 Nonsense made of ordinary words has usual letters but unusual neighbours.  So
-every distinct pair of neighbouring words is looked up among the pairs of all
-texts: its code length follows from the number of other texts that hold it.
-
-The table of pairs grows with the corpus and is never in one place.  Pairs are
-dealt out by hash; a task sorts its share, counts in how many different texts
-each pair occurs, and gives every text the sum over its pairs there.  A text is
-known by its hash, so copies count once and do not vouch for each other.
+each pair of neighbouring words has a code length: the negative logarithm of
+the share of the other texts with its first word that hold the pair too.  A
+first word that no other text has tells nothing and costs nothing.
+
+The tables of words and pairs grow with the corpus and are never in one place.
+Both are dealt out by hash, to more tasks the more text there is.  A task sorts
+its share, counts in how many different texts each entry occurs, and gives every
+text the sum over its entries there.  A text is known by its hash, so copies
+count once and do not vouch for each other.
 """
 
 from __future__ import annotations
@@ -22,19 +24,29 @@ from pyspark.sql import functions as F
 from quillspark.llm.batches import pieces, texts_of
 from quillspark.llm.tokens import hashed_tokens
 
-#: Signs of scripts that put no spaces between words; each counts as a word.
+#: Signs of scripts that put no spaces between words (Thai to Lao, Burmese, Khmer, kana, Han); each counts as a word.
 _UNSPACED = re.compile("([฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff])")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Characters of text whose words and pairs one task counts, on average.
+SHARE_CHARS = 32_000_000
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    return (numbers ^ (numbers >> np.uint64(32))) * _MIX
 
 
-def word_pairs(texts: list[str]) -> list[np.ndarray]:
-    """For each text the 64-bit hashes of its distinct pairs of neighbouring words."""
-    spaced = [t if t.isascii() else _UNSPACED.sub(r" \1 ", t) for t in texts]
+def entries(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the 64-bit hashes of its different pairs and first words, and how often each occurs there.
+
+    First words have negative numbers, as their logarithms are subtracted.
+    """
+    lower = [t.lower() if t.isascii() else _UNSPACED.sub(r" \1 ", t.lower()) for t in texts]
     found = []
-    for words in hashed_tokens(spaced, 64):
-        words = words.view(np.uint64)
-        mixed = (words[:-1] ^ (words[:-1] >> np.uint64(29))) * _MIX + words[1:]
-        found.append(np.unique((mixed ^ (mixed >> np.uint64(32))) * _MIX))
+    for words in hashed_tokens(lower, 64):
+        first = _mixed(words.view(np.uint64))
+        pairs, n_pairs = np.unique(_mixed(first[:-1] * _MIX + first[1:]), return_counts=True)
+        words, n_words = np.unique(first[:-1], return_counts=True)
+        found.append((np.concatenate([pairs, words]), np.concatenate([n_pairs, -n_words]).astype(np.int32)))
     return found
 
 
@@ -42,55 +54,58 @@ def _binary(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([x.tobytes() for x in parts], pa.binary())
 
 
-def _deal(tasks: int):
-    """For each batch and task one row: hashes of texts, their numbers of pairs there, and the pairs' lower 32 bits."""
+def _deal(shares: int):
+    """For each batch and share one row: hashes of texts, their numbers of entries, and the entries' lower 32 bits and counts."""
     def run(batches):
         for batch in pieces(batches):
             texts = dict(zip(batch["text_hash"].to_pylist(), texts_of(batch["text"])))
-            pairs = word_pairs(list(texts.values()))
-            hashes, lengths = np.fromiter(texts, np.int64, len(texts)), np.array(list(map(len, pairs)))
-            every, owner = np.concatenate(pairs), np.repeat(np.arange(len(texts)), lengths)
-            task = ((every >> np.uint64(32)) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
-            order = np.argsort(task, kind="stable")
-            cuts = np.cumsum(np.bincount(task, minlength=tasks))[:-1]
-            rows = [(i, o, p) for i, (o, p) in enumerate(zip(np.split(owner[order], cuts),
-                                                             np.split(every[order].astype(np.uint32), cuts))) if len(o)]
-            sizes = [np.bincount(o, minlength=len(texts)) for _, o, _ in rows]
+            found = entries(list(texts.values()))
+            hashes, owner = np.fromiter(texts, np.int64, len(texts)), np.repeat(np.arange(len(texts)), [len(x) for x, _ in found])
+            every, times = (np.concatenate(x) for x in zip(*found))
+            share = ((every >> np.uint64(32)) % np.uint64(shares)).astype(np.min_scalar_type(shares))
+            order = np.argsort(share, kind="stable")
+            cuts = np.cumsum(np.bincount(share, minlength=shares))[:-1]
+            rows = [(i, *x) for i, x in enumerate(zip(*(np.split(y[order], cuts) for y in (owner, every.astype(np.uint32), times))))
+                    if len(x[0])]
+            sizes = [np.bincount(r[1], minlength=len(texts)) for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), _binary([hashes[n > 0] for n in sizes]),
-                 _binary([n[n > 0].astype(np.uint32) for n in sizes]), _binary([r[2] for r in rows])],
-                ["task", "texts", "sizes", "pairs"])
+                 _binary([n[n > 0].astype(np.uint32) for n in sizes]), _binary([r[2] for r in rows]), _binary([r[3] for r in rows])],
+                ["share", "texts", "sizes", "entries", "times"])
     return run
 
 
 def _count(batches):
-    """Sums over the pairs of one task, for each text that has any there."""
-    columns = [[], [], []]
+    """Sums over the entries of one share, for each text that has any there."""
+    kinds = {"texts": np.int64, "sizes": np.uint32, "entries": np.uint32, "times": np.int32}
+    columns = {name: [] for name in kinds}
     for batch in batches:
-        for parts, name, kind in zip(columns, ("texts", "sizes", "pairs"), (np.int64, np.uint32, np.uint32)):
-            parts.extend(np.frombuffer(x, kind) for x in batch[name].to_pylist())
-    if not columns[0]:
+        for name, kind in kinds.items():
+            columns[name].extend(np.frombuffer(x, kind) for x in batch[name].to_pylist())
+    if not columns["texts"]:
         return
-    texts, sizes, pairs = map(np.concatenate, columns)
+    texts, sizes, found, times = (np.concatenate(columns.pop(name)) for name in kinds)
     first = np.zeros(len(texts), bool)
     first[np.unique(texts, return_index=True)[1]] = True
-    texts, pairs, sizes = texts[first], pairs[np.repeat(first, sizes)], sizes[first].astype(np.int64)
-    _, which, n_texts = np.unique(pairs, return_inverse=True, return_counts=True)
-    usual = np.log2(n_texts - 0.5).astype(np.float32)[which]  # the other texts and a half
-    sums = np.add.reduceat(usual, np.cumsum(sizes) - sizes)
+    inside = np.repeat(first, sizes)
+    texts, sizes, found, times = texts[first], sizes[first].astype(np.int64), found[inside], times[inside]
+    _, which, n_texts = np.unique(found, return_inverse=True, return_counts=True)
+    bits = -np.log2(n_texts - 0.5)[which] * times  # the other texts and a half
+    starts = np.cumsum(sizes) - sizes
+    sums, n_pairs = np.add.reduceat(bits, starts), np.add.reduceat(np.maximum(times, 0), starts, dtype=np.int64)
     for at in range(0, len(texts), 1 << 16):
         end = at + (1 << 16)
-        yield pa.RecordBatch.from_arrays([pa.array(texts[at:end]), pa.array(sums[at:end], pa.float32()),
-                                          pa.array(sizes[at:end].astype(np.int32))], ["text_hash", "usual", "n_pairs"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[at:end]) for x in (texts, sums, n_pairs)], ["text_hash", "pair_bits", "n_pairs"])
 
 
-def pair_sums(docs: DataFrame) -> DataFrame:
-    """``text_hash, usual, n_pairs`` for each different text of ``docs`` (text, text_hash) with two words or more.
+def pair_bits(docs: DataFrame) -> DataFrame:
+    """``text_hash, pair_bits, n_pairs`` for each different text of ``docs`` (text, text_hash) with two words or more.
 
-    ``usual`` is the sum of log2(other texts with the pair + 1/2) over the
-    text's distinct pairs.
+    ``pair_bits`` is the code length of all pairs of neighbouring words in the text.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.select("text", "text_hash").mapInArrow(_deal(tasks), "task int, texts binary, sizes binary, pairs binary")
-            .repartitionById(tasks, F.col("task")).mapInArrow(_count, "text_hash long, usual float, n_pairs int")
-            .groupBy("text_hash").agg(F.sum("usual").alias("usual"), F.sum("n_pairs").alias("n_pairs")))
+    n_chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shares = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_chars // SHARE_CHARS))
+    return (docs.select("text", "text_hash")
+            .mapInArrow(_deal(shares), "share int, texts binary, sizes binary, entries binary, times binary")
+            .repartitionById(shares, F.col("share")).mapInArrow(_count, "text_hash long, pair_bits double, n_pairs long")
+            .groupBy("text_hash").agg(F.sum("pair_bits").alias("pair_bits"), F.sum("n_pairs").alias("n_pairs")))

@@ -100,6 +100,23 @@ def test_copies_do_not_narrow_the_bounds(spark):
     assert {r["doc_id"] for r in qr.judge(docs).where("kept").collect()} == set(range(300))
 
 
+def test_ordinary_words_in_odd_order_are_rejected(spark):
+    rnd = random.Random(7)
+    texts = []
+    for signs in ("abcdefghijklmnop", "αβγδεζηθικλμνξοπ", map(chr, range(0x4E00, 0x4F90))):  # made-up languages
+        signs = list(signs)
+        words = ["".join(rnd.choices(signs, k=4)) for _ in range(150)]
+        follows = {w: rnd.sample(words, 8) for w in words}
+        for _ in range(80):
+            text = [rnd.choice(words)]
+            while len(text) < 200:
+                text.append(rnd.choice(follows[text[-1]]))
+            texts.append(text)
+        texts.append(rnd.sample(text, len(text)))
+    docs = spark.createDataFrame([(i, " ".join(t), "abc"[i // 81]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in qr.judge(docs).where("not kept").collect()} == {80, 161, 242}
+
+
 def test_mixture_meets_its_targets(spark):
     rnd = random.Random(5)
     rows = [(i, prose(rnd, "en" if i % 4 else "de"), "en" if i % 4 else "de") for i in range(400)]
