@@ -9,7 +9,8 @@ their targets, starting from one appearance each, by projected gradient steps.
 A step changes a document's rate along its membership only, so all rates
 follow from one number per domain: ``max(0, 1 + membership . weights)``.  Each
 step is one aggregation over the memberships; nothing per document reaches the
-Spark driver.  The mixture is as large as needed for no domain to shrink.
+Spark driver.  The mixture is as large as needed for no document to be dropped,
+unless a domain is not wanted or only dropping some can meet the targets.
 """
 
 from __future__ import annotations
@@ -114,6 +115,11 @@ def fit_rates(mixed: DataFrame, targets: np.ndarray) -> np.ndarray:
     wanted = np.where(natural > 0, targets, 0.0) * max(natural[reachable] / targets[reachable])
     # The curvature with all rates above zero bounds the true one, so whole steps never overshoot.
     step, weights = np.linalg.pinv(pairs, rcond=1e-9, hermitian=True), np.zeros(count)
+    if (targets[natural > 0] > 0).all():
+        # Without a limit at zero, rates grow in proportion to the wanted totals.
+        smallest = mixed.agg(F.min(sum(shares[i] * float(w) for i, w in enumerate(step @ wanted)))).first()[0]
+        if 0 < smallest < 1 + TOLERANCE:
+            wanted *= (1 + TOLERANCE) / smallest
     for _ in range(MAX_STEPS):
         missing = wanted - totals(_rate(weights), [shares[i] for i in range(count)])
         if np.abs(missing).max() <= TOLERANCE * wanted.sum():

@@ -132,6 +132,17 @@ def test_mixture_meets_its_targets(spark):
     assert dm.mix(empty(odd), classifier, {"en": 0.6, "de": 0.4}).collect() == []
 
 
+def test_mixture_drops_nothing_if_domains_overlap(spark):
+    rnd = random.Random(8)
+    rows = [(i, prose(rnd, "en", 200), "en") for i in range(300)] + [(i, prose(rnd, "de", 200), "de") for i in range(300, 400)]
+    both = [(i, prose(rnd, "en", 200) + " " + prose(rnd, "de", 200), None) for i in range(400, 600)]
+    docs = spark.createDataFrame(rows + both, "doc_id long, text string, domain string")
+    found = dm.document_rates(docs, dm.fit_classifier(docs, ["en", "de"]), {"en": 0.6, "de": 0.4}).collect()
+    totals = {d: sum(r["rate"] * r["n_tokens"] * r["membership"][d] for r in found) for d in ("en", "de")}
+    assert abs(totals["de"] / sum(totals.values()) - 0.4) < 1e-4
+    assert min(r["copies"] for r in found) == 1
+
+
 def test_url_verdicts_match_sql(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/de/", "block"),
              ("a.com", "/d", "allow"), ("b.com", "", "block")]
