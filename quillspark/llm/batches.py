@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows handled at once, so that a task holds few texts as Python objects.
@@ -32,6 +32,21 @@ def texts_of(column: pa.Array) -> list[str]:
     return [x or "" for x in column.to_pylist()]
 
 
+def sample_texts(labelled: DataFrame, label: str, most: int) -> dict[str, list[str]]:
+    """Up to ``most`` different texts of each value of ``label``: those with the smallest hashes, in that order.
+
+    So the sample depends on neither order, partitioning nor copies.  No column may be null.
+    """
+    rows = labelled.select(label, "text", F.xxhash64("text").alias("hash"))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("hash"))
+    chosen = rows.select(label, "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    found: dict[str, list[str]] = {}
+    for value, text in (rows.join(F.broadcast(chosen), [label, "hash"]).dropDuplicates([label, "hash"])
+                        .orderBy(label, "hash").select(label, "text").toLocalIterator()):
+        found.setdefault(value, []).append(text)
+    return found
+
+
 def sum_vectors(parts: DataFrame, fan_in: int = 64) -> DataFrame:
     """Sum vectors that tasks made: ``part long, slot int, vector binary`` to one row per slot.
 

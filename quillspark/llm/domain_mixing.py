@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillspark.llm.batches import map_batches, texts_of
+from quillspark.llm.batches import map_batches, sample_texts, texts_of
 from quillspark.llm.tokens import hashed_tokens
 from quillspark.session import new_output_dir
 
@@ -63,15 +63,10 @@ def train(samples: dict[str, list[str]]) -> DomainClassifier:
 
 
 def fit_classifier(labelled: DataFrame, domains: list[str], docs_per_domain: int = 400) -> DomainClassifier:
-    """Learn from ``labelled`` (text, domain): up to ``docs_per_domain`` whole texts each, by smallest text hash."""
-    order = Window.partitionBy("domain").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.select("text", "domain").where(F.col("domain").isin(domains) & F.col("text").isNotNull())
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_per_domain)
-            .select("domain", "text").toLocalIterator())
-    samples: dict[str, list[str]] = {d: [] for d in domains}
-    for domain, text in rows:
-        samples[domain].append(text)
-    return train(samples)
+    """Learn from ``labelled`` (text, domain): up to ``docs_per_domain`` different whole texts each."""
+    usable = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull())
+    samples = sample_texts(usable, "domain", docs_per_domain)
+    return train({d: samples.get(d, []) for d in domains})
 
 
 def add_memberships(docs: DataFrame, classifier: DomainClassifier, columns: list[str]) -> DataFrame:

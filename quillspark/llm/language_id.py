@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillspark.llm.batches import map_batches, texts_of
+from quillspark.llm.batches import map_batches, sample_texts, texts_of
 
 UNDETERMINED = "und"
 #: Two line ends stand before every text, so its first bytes have a context too.
@@ -83,19 +83,12 @@ def train(samples: dict[str, list[str]]) -> ContextTrees:
 
 
 def fit(labelled: DataFrame, docs_per_language: int = 400) -> ContextTrees:
-    """Trees from ``labelled`` (text, lang): whole texts of up to ``docs_per_language`` rows per language.
+    """Trees from ``labelled`` (text, lang): up to ``docs_per_language`` different whole texts per language.
 
-    The sample is the rows with the smallest text hashes, so it depends on
-    neither order nor partitioning.  Rows without text or language teach nothing.
+    Rows without text or language teach nothing.
     """
     usable = labelled.select("text", "lang").where("lang is not null and text is not null and text <> ''")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (usable.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_per_language)
-            .select("lang", "text").toLocalIterator())
-    samples: dict[str, list[str]] = {}
-    for lang, text in rows:
-        samples.setdefault(lang, []).append(text)
-    return train(samples)
+    return train(sample_texts(usable, "lang", docs_per_language))
 
 
 def predict(trees: ContextTrees, text: str) -> tuple[str, float]:

@@ -43,6 +43,15 @@ def test_languages_of_new_texts(spark):
     assert {r["lang_pred"] for r in li.identify(odd, li.fit(empty(odd))).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [("b" * (i % 20 + 1) if i < 40 else f"c{i % 3}", "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert np.array_equal(li.fit(docs, 23).bits, li.fit(docs.distinct(), 23).bits)
+    found = dm.fit_classifier(docs.withColumnRenamed("lang", "domain"), ["en", "de"], 23)
+    texts = list({t for t, _ in rows})
+    assert np.array_equal(found.log_likelihood, dm.train({"en": texts, "de": []}).log_likelihood)
+
+
 def test_tokens_do_not_depend_on_neighbours():
     texts = ["", "a b", "x\x00y", "w" * 3_000_000, "a  b\n", "end!!"]
     together, alone = hashed_tokens(texts, 20), [hashed_tokens([t], 20)[0] for t in texts]
