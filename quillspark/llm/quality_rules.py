@@ -137,15 +137,18 @@ class NgramModel:
     def text_bits(self, text: str, language: str | None) -> float:
         """Code length of a text.
 
-        Each passage is coded under the text's language or, if that is
-        shorter, under a common one, so a quotation in another language does
-        not make a text look odd.
+        Passages are coded under the text's language or, if that is shorter,
+        under a common one, so a quotation in another language does not make a
+        text look odd.  Where that holds for half of the passages or more, the
+        text is in another language, and all are coded under its own.
         """
         if not text:
             return 0.0
         codes, cuts = gram_codes(text), np.arange(0, len(text), PASSAGE_CHARS)
-        used = {self.languages.index(language), *self.common}
-        return float(np.min([np.add.reduceat(self.table(i).take(codes), cuts) for i in used], axis=0).sum(dtype=float))
+        number = self.languages.index(language)
+        own, *others = (np.add.reduceat(self.table(i).take(codes), cuts) for i in [number, *(c for c in self.common if c != number)])
+        best = np.min([own, *others], axis=0)
+        return float((best if 2 * np.count_nonzero(best < own) < len(cuts) else own).sum(dtype=float))
 
 
 def estimate(counts: dict[str | None, tuple[np.ndarray, np.ndarray]]) -> NgramModel:

@@ -109,6 +109,14 @@ def test_copies_do_not_narrow_the_bounds(spark):
     assert {r["doc_id"] for r in qr.judge(docs).where("kept").collect()} == set(range(300))
 
 
+def test_texts_wholly_in_another_language_are_rejected(spark):
+    rnd = random.Random(9)
+    rows = [(prose(rnd, lang, 300), lang) for lang in ["en", "de"] * 60]
+    rows += [(prose(rnd, "de", 300), "en"), (prose(rnd, "en", 250) + " " + prose(rnd, "de", 50), "en")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in qr.judge(docs).where("not kept").collect()} == {120}
+
+
 def test_ordinary_words_in_odd_order_are_rejected(spark):
     rnd = random.Random(7)
     texts = []
