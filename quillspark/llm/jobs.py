@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.llm import (domain_mixing, embedding_dedup, language_id, piece_encoding, quality_model, quality_rules,
-                            simhash_dedup, token_files, url_filter)
+from quillspark.llm import (domain_mixing, embedding_dedup, language_id, lexical_search, piece_encoding, quality_model,
+                            quality_rules, simhash_dedup, text_fingerprint, token_files, url_filter)
 from quillspark.session import new_output_dir
 from quillspark.sources.tables import read_table
 
@@ -18,6 +18,8 @@ LEAST_QUALITY = 0.3
 LANGUAGE_SHARES = {"en": 0.56, "fr": 0.16, "de": 0.16, "es": 0.12}
 SHINGLE_WORDS, FINGERPRINT_BITS = 4, 4
 LEAST_COSINE = 0.9
+#: Documents listed for each query text.
+BEST_MATCHES = 20
 #: Closes every document in token files.
 END_ID = 1
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -93,3 +95,14 @@ def document_token_index(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     folder = new_output_dir(spark, "token_files")
     return token_files.token_index(
         token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder, definition, END_ID))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike an edited form of it and the next document are by theirs."""
+    return text_fingerprint.compare_with_edits(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+                                         BEST_MATCHES)
