@@ -11,7 +11,7 @@ around it and their parents, and all others stay as they are.
 
 A fingerprint holds the root and the levels below it, down to the finest with at
 most ``MAX_NODES`` nodes; a digest is cut to 32 bits there.  It stays below
-half a kilobyte, however long the text is.
+a kilobyte, however long the text is.  Short texts list their words too.
 """
 
 from __future__ import annotations
@@ -36,8 +36,12 @@ LEVEL_BITS = 2
 MAX_NODES = 64
 #: Pieces without a place to cut end after so many bytes.
 LONGEST_PIECE = 1024
+#: A node ends after so many children.
+MOST_CHILDREN = 16
 #: A line end counts as so many more bits, enough to end a paragraph (level 2).
 LINE_END_BITS = 6
+#: The number under which a short text's words are listed, finer than any level of the tree.
+WORDS = -1
 #: Stands for a missing doc_id, which sorts before all others.
 NO_ID = -(1 << 63)
 
@@ -46,6 +50,17 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
+def _no_gaps(places: np.ndarray, levels: np.ndarray, end: int, longest: int, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cuts before ``end`` with further ones of ``level``, so that none is farther than ``longest`` from the one before."""
+    starts, gaps = np.concatenate([[0], places]), np.diff(places, prepend=0, append=end)
+    if gaps.max() <= longest:
+        return places, levels
+    extra = np.concatenate([np.arange(s + longest, s + g, longest) for s, g in zip(starts, gaps) if g > longest])
+    places, levels = np.concatenate([places, extra]), np.concatenate([levels, np.full(len(extra), level, levels.dtype)])
+    order = np.argsort(places)
+    return places[order], levels[order]
+
+
 def _cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ends of all pieces of a text's bytes, and the highest level that also ends there."""
     # A cut may follow white space, or stand before a character of three bytes or more, as in scripts without spaces.
@@ -58,15 +73,7 @@ def _cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     zeros = 63 - np.frexp((mixed >> np.uint64(1)).astype(np.float64))[1]  # leading zero bits
     levels = (zeros + LINE_END_BITS * (data[places - 1] == 10)) // LEVEL_BITS - 1
     places, levels = places[levels >= 0], levels[levels >= 0]
-    gaps = np.diff(places, prepend=0, append=len(data))
-    if gaps.max() > LONGEST_PIECE:
-        starts = np.concatenate([[0], places])
-        extra = np.concatenate([np.arange(s + LONGEST_PIECE, s + g, LONGEST_PIECE)
-                                for s, g in zip(starts[gaps > LONGEST_PIECE], gaps[gaps > LONGEST_PIECE])])
-        places, levels = np.concatenate([places, extra]), np.concatenate([levels, np.zeros(len(extra), levels.dtype)])
-        order = np.argsort(places)
-        places, levels = places[order], levels[order]
-    return places, levels
+    return _no_gaps(places, levels, len(data), LONGEST_PIECE, 0)
 
 
 def tree(text: str) -> list[tuple[list[bytes], list[int]]]:
@@ -78,9 +85,13 @@ def tree(text: str) -> list[tuple[list[bytes], list[int]]]:
     found, level = [(digests, ends)], 0
     while len(digests) > 1:
         level += 1
-        closing = np.flatnonzero(levels >= level)
-        levels = levels[closing]
-        cuts = [*(closing + 1).tolist(), len(digests)]
+        cuts = np.flatnonzero(levels >= level) + 1
+        # Repeated text may be cut everywhere or nowhere; then nodes still hold two children at least and some at most.
+        run_starts = np.flatnonzero(np.diff(cuts, prepend=-1) > 1)
+        in_run = np.arange(len(cuts)) - np.repeat(run_starts, np.diff(run_starts, append=len(cuts)))
+        cuts = cuts[in_run % 2 == 0]
+        cuts, levels = _no_gaps(cuts, levels[cuts - 1], len(digests), MOST_CHILDREN, level)
+        cuts = [*cuts.tolist(), len(digests)]
         digests = [xxhash.xxh3_128_digest(b"".join(digests[a:b])) for a, b in zip([0, *cuts], cuts)]
         ends = [ends[c - 1] for c in cuts]
         found.append((digests, ends))
@@ -92,6 +103,9 @@ def fingerprint(text: str) -> str:
     levels = tree(text)
     kept = [f"{number}:{base64.b64encode(b''.join(d[:4] for d in digests)).decode()}"
             for number, (digests, _) in enumerate(levels[:-1] or levels) if len(digests) <= MAX_NODES]
+    words = text.encode("utf-8", "replace").split()
+    if len(words) <= MAX_NODES:
+        kept.insert(0, f"{WORDS}:{base64.b64encode(b''.join(xxhash.xxh3_128_digest(w)[:4] for w in words)).decode()}")
     # The root also stands for the number of levels, as a tree of one node has its piece's digest.
     root = hashlib.blake2b(levels[-1][0][0], digest_size=16, salt=len(levels).to_bytes(4, "little")).hexdigest()
     return ",".join([root, *kept[::-1]])
@@ -119,7 +133,7 @@ def likeness(a: str, b: str) -> float:
     if not shared:
         return 0.0
     nodes_a, nodes_b = levels_a[min(shared)], levels_b[min(shared)]
-    return 2 * (nodes_a & nodes_b).total() / (nodes_a.total() + nodes_b.total())
+    return 2 * (nodes_a & nodes_b).total() / max(nodes_a.total() + nodes_b.total(), 1)
 
 
 def edited_spans(text: str, other: str) -> list[str]:
@@ -133,7 +147,7 @@ def edited_spans(text: str, other: str) -> list[str]:
     levels, raw = tree(text), text.encode("utf-8", "replace")
     spans = [(0, len(raw))]
     for number in sorted(known, reverse=True):
-        if number >= len(levels):
+        if not 0 <= number < len(levels):
             continue
         digests, ends = levels[number]
         left, found = known[number].copy(), []
