@@ -47,9 +47,10 @@ def sample_texts(labelled: DataFrame, label: str, most: int) -> dict[str, list[s
     return found
 
 
-def sum_vectors(parts: DataFrame, fan_in: int = 64) -> DataFrame:
+def sum_vectors(parts: DataFrame, fan_in: int = 64, combine: np.ufunc = np.add) -> DataFrame:
     """Sum vectors that tasks made: ``part long, slot int, vector binary`` to one row per slot.
 
+    ``combine`` may be another way to join two vectors that zeros leave as they are.
     ``vector`` holds int64 values and has the same length in all rows of a
     slot.  Rows meet in two steps, first by slot and group of parts and then
     by slot, so no task reads the vectors of all parts of a large input.  A
@@ -63,7 +64,7 @@ def sum_vectors(parts: DataFrame, fan_in: int = 64) -> DataFrame:
                     if slot is not None:
                         yield _vector(slot, total)
                     slot, total = key, np.zeros(len(raw) // 8, np.int64)
-                total += np.frombuffer(raw, np.int64)
+                combine(total, np.frombuffer(raw, np.int64), out=total)
         if slot is not None:
             yield _vector(slot, total)
 

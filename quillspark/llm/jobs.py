@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import (domain_mixing, embedding_dedup, language_id, lexical_search, piece_encoding, quality_model,
-                            quality_rules, simhash_dedup, text_fingerprint, token_files, url_filter)
+                            quality_rules, simhash_dedup, text_fingerprint, token_alignment, token_files, url_filter)
 from quillspark.session import new_output_dir
 from quillspark.sources.tables import read_table
 
@@ -22,7 +22,7 @@ LEAST_COSINE = 0.9
 BEST_MATCHES = 20
 #: Closes every document in token files.
 END_ID = 1
-WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Host, path and verdict of each URL rule.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -106,3 +106,10 @@ def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that match each benchmark item best by their words."""
     return lexical_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
                                          BEST_MATCHES)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model overlap in every document."""
+    with (open(_tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), encoding="utf-8") as first,
+          open(_tokenizer_file(PIECE_MODEL, tokenizer_dir), "rb") as second):
+        return token_alignment.align_documents(read_table(spark, sf_dir, "documents"), first.read(), second.read())
