@@ -178,7 +178,8 @@ def _dealt_in_order(docs: DataFrame) -> DataFrame:
     ``visitor`` marks the rows that follow; behind the last task's rows are the first of all.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), "text")
-    starts = np.array(sorted(r[0] for r in keyed.select("key").repartitionByRange("key").groupBy(F.spark_partition_id())
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # said outright, as ids alone would fit into one task
+    starts = np.array(sorted(r[0] for r in keyed.select("key").repartitionByRange(tasks, "key").groupBy(F.spark_partition_id())
                              .agg(F.min("key")).select("min(key)").collect()), np.int64)  # one number for each task
 
     @F.pandas_udf("array<int>")
