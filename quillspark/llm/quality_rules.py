@@ -187,18 +187,22 @@ def estimate(counts: dict[str | None, tuple[np.ndarray, np.ndarray]]) -> NgramMo
 
 
 def text_hash():
-    """Hash of the column ``text``; null counts as the empty text."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+    """Hash of the columns ``text`` and ``lang``; a null text counts as the empty one."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), F.col("lang").isNull(), F.col("lang"))
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``lang, gram, n`` over all characters of ``docs`` (text, lang); copies of a text share the weight of one."""
+def share_weight(docs: DataFrame) -> DataFrame:
+    """``text, lang, text_hash, weight`` of every row of ``docs`` (text, lang); copies of a text share the weight of one."""
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "text_copies")
-    rows = docs.select("text", "lang", text_hash().alias("hash"), F.coalesce("lang", F.lit("")).alias("group"))
+    rows = docs.select("text", "lang", text_hash().alias("text_hash"))
     # Written first, so that Spark knows the size and sends a small table to the texts, not the texts to it.
-    rows.groupBy("group", "hash").agg(F.count("*").alias("copies")).where("copies > 1").write.parquet(folder)
-    weighted = rows.join(spark.read.parquet(folder), ["group", "hash"], "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
+    rows.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1").write.parquet(folder)
+    return (rows.join(spark.read.parquet(folder), "text_hash", "left")
+            .select("text", "lang", "text_hash", (1 / F.coalesce("copies", F.lit(1))).alias("weight")))
 
+
+def count_grams(weighted: DataFrame) -> DataFrame:
+    """``lang, gram, n`` over all characters of ``weighted`` (text, lang, weight)."""
     def run(batches):
         found: dict[str | None, np.ndarray] = {}
         for batch in pieces(batches):
@@ -217,9 +221,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.round(F.sum("n")).cast("long").alias("n")))
 
 
-def fit_language_model(docs: DataFrame) -> NgramModel:
-    """The n-gram models of all languages of ``docs``, counted over all its texts."""
-    table = count_grams(docs).toPandas()  # at most 2^20 rows for each language
+def fit_language_model(weighted: DataFrame) -> NgramModel:
+    """The n-gram models of all languages, counted over all texts of ``weighted`` (text, lang, weight)."""
+    table = count_grams(weighted).toPandas()  # at most 2^20 rows for each language
     return estimate({None if lang != lang else lang: (rows["gram"].to_numpy(), rows["n"].to_numpy())
                      for lang, rows in table.groupby("lang", dropna=False)})
 
@@ -326,8 +330,9 @@ def _judged(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Findings are written once, as their distribution sets the bounds that they are then held against."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "quality_rules")
-    add_findings(docs, fit_language_model(docs), columns).write.parquet(f"{folder}/found")
-    pair_bits(docs.select("text", text_hash().alias("text_hash"))).write.parquet(f"{folder}/pairs")
+    weighted = share_weight(docs)
+    add_findings(docs, fit_language_model(weighted), columns).write.parquet(f"{folder}/found")
+    pair_bits(weighted).write.parquet(f"{folder}/pairs")
     return add_verdict(spark.read.parquet(f"{folder}/found"), spark.read.parquet(f"{folder}/pairs"))
 
 

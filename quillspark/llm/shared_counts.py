@@ -45,17 +45,17 @@ def n_shares(docs: DataFrame, chars: int) -> int:
 
 
 def share_rows(keys: np.ndarray, adds: np.ndarray, shares: int) -> list[tuple[int, bytes, bytes]]:
-    """``share, keys, adds`` for each share that any of the ascending ``keys`` (uint64) fall into."""
+    """``share, keys, adds`` for each share that any of the ascending ``keys`` (uint64) fall into; ``adds`` are packed as they are."""
     share = ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(share, prepend=-1))
-    return [(int(share[a]), pack_sorted(keys[a:b]), pack(adds[a:b].astype(np.uint32))) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
+    return [(int(share[a]), pack_sorted(keys[a:b]), pack(adds[a:b])) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
 
 
-def sums_of_share(rows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The different keys of one share, their sums, and for each row the places of its keys among them."""
+def sums_of_share(rows: list[tuple[bytes, bytes]], kind: type) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The different keys of one share, the sums of their adds (numbers of ``kind``), and for each row the places of its keys among them."""
     keys = [unpack_sorted(k, np.uint64) for k, _ in rows]
     different, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, np.concatenate([unpack(a, np.uint32) for _, a in rows]), len(different)).astype(np.int64)
+    sums = np.bincount(places, np.concatenate([unpack(a, kind) for _, a in rows]), len(different))
     return different, sums, np.split(places, np.cumsum([len(k) for k in keys])[:-1])
 
 

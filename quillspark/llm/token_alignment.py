@@ -132,7 +132,7 @@ def _align_groups(docs: DataFrame, byte_level: str, piece_model: bytes, shares:
 
     def rows_of_group(number: int, rows: list[tuple], pairs: list[np.ndarray], twins: np.ndarray):
         keys, places = np.unique(np.concatenate(pairs), return_inverse=True)
-        adds = np.bincount(places, np.concatenate([r[-1] for r in rows]), len(keys))
+        adds = np.bincount(places, np.concatenate([r[-1] for r in rows]), len(keys)).astype(np.uint32)
         mixed = keys.astype(np.uint64) * _MIX
         order = np.argsort(mixed)
         rank = np.empty(len(keys), np.uint32)
@@ -186,7 +186,8 @@ def _sum_pairs(parts: DataFrame, shares: int, n_b: int) -> DataFrame:
         rows = [r for batch in pieces(batches, 64) for r in zip(*(batch[c].to_pylist() for c in ("grp", "share", "keys", "adds")))]
         if not rows:
             return
-        different, sums, places = sums_of_share([r[2:] for r in rows])
+        different, sums, places = sums_of_share([r[2:] for r in rows], np.uint32)
+        sums = sums.astype(np.int64)
         highest = np.zeros(n_b, np.int64)
         np.maximum.at(highest, (different * _UNMIX % np.uint64(n_b)).astype(np.int64), sums)
         for (grp, share, keys, _), own in [*zip(rows, places), ((-1, rows[0][1], highest.tobytes(), None), np.zeros(0, int))]:
