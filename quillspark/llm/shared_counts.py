@@ -13,20 +13,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.llm.batches import pieces
 
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
+
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as their lowest bytes, then the next ones, and so on: in small numbers most are zero and compress well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    """Whole numbers compressed as their lowest bytes, then the next ones, and so on: in small numbers most are zero."""
+    return _PACKER.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes())
 
 
 def unpack(raw: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(_UNPACKER.decompress(raw), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def pack_sorted(numbers: np.ndarray) -> bytes:

@@ -77,28 +77,38 @@ _SCHEMA = "grp long, share int, keys binary, adds binary, text_hash long, first_
 
 
 def ordinary_words(docs: DataFrame, shares: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all ordinary words, ascending, and the number of texts that hold each."""
+    """Hashes of all ordinary words, ascending, and in what share of their language's texts each is."""
     def collect(batches):
-        for number, group in _groups(batches):
-            found = []
+        for _, group in _groups(batches):
+            found: dict[float, list] = {}  # by number of texts, as languages with equally many may go together
             for batch in group:
                 owner, words = _words(batch)
-                each = np.unique(np.rec.fromarrays([words, owner]))
-                found.append((each.f0, (batch["weight"].to_numpy() / batch["n_texts"].to_numpy())[each.f1]))
-            keys, places = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            adds = np.bincount(places, np.concatenate([a for _, a in found]), len(keys)).astype(np.float32)
-            rows = [_row(grp=number, share=s, keys=k, adds=a) for s, k, a in share_rows(keys & _KEPT_BITS, adds, shares)]
-            if rows:
-                yield _batch(rows)
+                each, places = np.unique(words, return_inverse=True)
+                held = np.unique(owner * len(each) + places)
+                held_words, holder = each[held % max(len(each), 1)], held // max(len(each), 1)
+                n_texts = batch["n_texts"].to_numpy()
+                for n in np.unique(n_texts):
+                    of_language = n_texts[holder] == n
+                    found.setdefault(float(n), []).append((held_words[of_language], batch["weight"].to_numpy()[holder[of_language]]))
+            for n, parts in found.items():
+                keys, places = np.unique(np.concatenate([k for k, _ in parts]) & _KEPT_BITS, return_inverse=True)
+                adds = np.bincount(places, np.concatenate([a for _, a in parts]), len(keys)).astype(np.float32)
+                rows = share_rows(keys, adds, shares)
+                if rows:
+                    share, packed, weights = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([pa.array(share, pa.int32()), binary(packed), binary(weights), pa.array([n] * len(rows))],
+                                                     ["share", "keys", "adds", "n_texts"])
 
     def count(batches):
-        rows = [r for batch in pieces(batches, 64) for r in zip(batch["keys"].to_pylist(), batch["adds"].to_pylist())]
+        rows = [r for batch in pieces(batches, 64) for r in zip(*(batch[c].to_pylist() for c in ("keys", "adds", "n_texts")))]
         if rows:
-            keys, sums, _ = sums_of_share(rows, np.float32)
-            known = sums >= ORDINARY_SHARE
-            yield pa.RecordBatch.from_arrays([pa.array(keys[known].view(np.int64)), pa.array(sums[known])], ["word", "share"])
+            keys, sums, places = sums_of_share([r[:2] for r in rows], np.float32)
+            for (_, _, n), own in zip(rows, places):
+                sums[own] = np.where(sums[own] > 0, -sums[own] / n, sums[own])  # once for each key
+            known = -sums >= ORDINARY_SHARE
+            yield pa.RecordBatch.from_arrays([pa.array(keys[known].view(np.int64)), pa.array(-sums[known])], ["word", "share"])
 
-    found = (docs.mapInArrow(collect, _SCHEMA).select("share", "keys", "adds").repartitionById(shares, F.col("share"))
+    found = (docs.mapInArrow(collect, "share int, keys binary, adds binary, n_texts double").repartitionById(shares, F.col("share"))
              .mapInArrow(count, "word long, share double").toPandas())  # few, as the module's text says
     words = found["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
