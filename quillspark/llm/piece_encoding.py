@@ -8,9 +8,9 @@ there, and each relaxes the best score of that position (Viterbi).
 For a unigram model the best path is the segmentation with the highest sum of
 scores.  For a BPE model the scores are merge ranks and say nothing by their
 sum.  There a piece may only follow the last piece of a prefix if merging the
-two pieces' text would give the same two pieces again; exactly one path then
-reaches the end, the one that merging gives.  A character that no piece covers
-becomes its UTF-8 bytes.
+two pieces' text would give the same two pieces again.  So one piece at most fits
+the end of each prefix, and the path through them is the one that merging gives.
+A character that no piece covers becomes its UTF-8 bytes.
 
 No piece crosses from a word to the space before the next one, so a text is
 segmented word by word, and a task keeps the ids of words it has seen.
@@ -46,7 +46,7 @@ class PieceCodec(dict):
         super().__init__()
         if kind not in ("bpe", "unigram"):
             raise ValueError(f"unknown kind of model: {kind}")
-        self.apart: dict[tuple[int, int], bool] | None = {} if kind == "bpe" else None
+        self.apart: dict[int, bool] | None = {} if kind == "bpe" else None
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib, n = self.library, self.library.get_piece_size()
         self.pieces = [lib.id_to_piece(i) for i in range(n)]
@@ -59,7 +59,8 @@ class PieceCodec(dict):
         for i in plain:
             self.automaton.add_word(self.pieces[i], (i, len(self.pieces[i]), lib.get_score(i)))
         self.automaton.make_automaton()
-        self.no_piece = (None, 0, float("-inf"))
+        self.scores = {self.pieces[i]: lib.get_score(i) for i in plain}
+        self.borders: dict[int, tuple[list[str], list[str]] | None] = {}
         self.unknown_score = min(map(lib.get_score, plain)) - UNKNOWN_PENALTY
         # Stretches that no piece crosses; with other vocabularies the whole text is one stretch.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", self.pieces[i], re.DOTALL) for i in plain)
@@ -70,44 +71,87 @@ class PieceCodec(dict):
         ends = [[] for _ in range(len(text) + 1)]
         for last, piece in self.automaton.iter(text):  # follows the output links, longest piece first
             ends[last + 1].append(piece)
+        back = self._by_score(text, ends) if self.apart is None else self._by_merges(text, ends)
+        ids, at = [], len(text)
+        while at:
+            start, piece = back[at]
+            ids.extend(self._spelled(text[start:at])[::-1] if piece is None else [piece])
+            at = start
+        return ids[::-1]
+
+    def _by_score(self, text: str, ends: list[list]) -> list[tuple[int, int | None]]:
+        """For every end of a prefix the start and id of its last piece, by the highest sum of scores."""
         score, back = [0.0], [(0, None)]
         for end, char in enumerate(text, 1):
             best, step = float("-inf"), None
             for piece, length, value in ends[end]:
-                if score[end - length] + value > best and self._may_follow(back[end - length][1], piece):
+                if score[end - length] + value > best:
                     best, step = score[end - length] + value, (end - length, piece)
             if char not in self.automaton and score[end - 1] + self.unknown_score > best:
                 best, step = score[end - 1] + self.unknown_score, (end - 1, None)
             score.append(best)
             back.append(step)
-        ids, at = [], len(text)
-        while at:
-            start, piece = back[at]
-            ids.extend(self._spelled(text[start:at])[::-1] if piece is None else [piece])
-            at = start
-        return ids[::-1]
-
-    def _may_follow(self, before: int | None, piece: int) -> bool:
-        """Whether a segmentation may hold the two pieces side by side."""
-        if self.apart is None or before is None:
-            return True
-        known = self.apart.get((before, piece))
-        if known is None:
-            if len(self.apart) >= CACHED_PAIRS:
-                self.apart.clear()
-            pair = [self.pieces[before], self.pieces[piece]]
-            known = self.apart[before, piece] = self._merged("".join(pair)) == pair
-        return known
-
-    def _merged(self, text: str) -> list[str]:
-        """Pieces by merging neighbours, the highest score first and the leftmost at a tie."""
-        parts = list(text)
-        while True:
-            found = [(self.automaton.get(a + b, self.no_piece)[2], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            score, at = max(found, default=(float("-inf"), 0))
-            if score == float("-inf"):
-                return parts
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        return back
+
+    def _by_merges(self, text: str, ends: list[list]) -> list[tuple[int, int | None]]:
+        """The same by the one piece that merging leaves apart from what is before it."""
+        back, apart, n = [(0, None)], self.apart, len(self.pieces)
+        for end in range(1, len(text) + 1):
+            step = (end - 1, None)
+            for piece, length, _ in ends[end]:
+                before = back[end - length][1]
+                if length > 1 and before is not None:
+                    fits = apart.get(before * n + piece)
+                    if fits is None:
+                        fits = self._stay_apart(before, piece)
+                    if not fits:
+                        continue
+                elif length > 1 and self._borders(piece) is None:
+                    continue
+                step = (end - length, piece)
+                break
+            back.append(step)
+        return back
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Whether merging the text of two pieces gives these two again.
+
+        Their ends grow by merges, the highest score first and the leftmost at a
+        tie.  They stay apart if the two parts at the border never merge.
+        """
+        if len(self.apart) >= CACHED_PAIRS:
+            self.apart.clear()
+        known, none = self.scores, float("-inf")
+        left, right = self._borders(before), self._borders(piece)
+        fits, i, j = left is not None and right is not None, 0, 0
+        while fits:
+            across = known.get(left[1][i] + right[0][j], none)
+            grow_left = known[left[1][i + 1]] if i + 1 < len(left[1]) else none
+            grow_right = known[right[0][j + 1]] if j + 1 < len(right[0]) else none
+            if across > grow_left and across >= grow_right:
+                fits = False
+            elif grow_left == grow_right == none:
+                break
+            elif grow_left >= grow_right:
+                i += 1
+            else:
+                j += 1
+        self.apart[before * len(self.pieces) + piece] = fits
+        return fits
+
+    def _borders(self, piece: int) -> tuple[list[str], list[str]] | None:
+        """The parts that a piece starts with while it is merged, and those that it ends with; None if merging never gives it."""
+        if piece not in self.borders:
+            parts, none = [([c], [c]) for c in self.pieces[piece]], float("-inf")
+            while len(parts) > 1:
+                score, at = max((self.scores.get(a[0][-1] + b[0][-1], none), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if score == none:
+                    break
+                a, b = parts[-at:2 - at]
+                whole = a[0][-1] + b[0][-1]
+                parts[-at:2 - at] = [([*a[0], whole], [*b[1], whole])]
+            self.borders[piece] = parts[0] if len(parts) == 1 else None
+        return self.borders[piece]
 
     def _spelled(self, char: str) -> list[int]:
         """An uncovered character: its byte pieces, or the unknown piece if the vocabulary has none."""

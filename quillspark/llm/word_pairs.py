@@ -103,10 +103,11 @@ def ordinary_words(docs: DataFrame, shares: int) -> tuple[np.ndarray, np.ndarray
         rows = [r for batch in pieces(batches, 64) for r in zip(*(batch[c].to_pylist() for c in ("keys", "adds", "n_texts")))]
         if rows:
             keys, sums, places = sums_of_share([r[:2] for r in rows], np.float32)
+            n_texts = np.ones(len(keys))
             for (_, _, n), own in zip(rows, places):
-                sums[own] = np.where(sums[own] > 0, -sums[own] / n, sums[own])  # once for each key
-            known = -sums >= ORDINARY_SHARE
-            yield pa.RecordBatch.from_arrays([pa.array(keys[known].view(np.int64)), pa.array(-sums[known])], ["word", "share"])
+                n_texts[own] = n
+            known = sums >= ORDINARY_SHARE * n_texts
+            yield pa.RecordBatch.from_arrays([pa.array(keys[known].view(np.int64)), pa.array((sums / n_texts)[known])], ["word", "share"])
 
     found = (docs.mapInArrow(collect, "share int, keys binary, adds binary, n_texts double").repartitionById(shares, F.col("share"))
              .mapInArrow(count, "word long, share double").toPandas())  # few, as the module's text says
