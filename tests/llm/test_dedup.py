@@ -86,6 +86,24 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
 
 
+def test_vectors_of_every_length_and_their_copies_link(spark, monkeypatch):
+    monkeypatch.setattr(ed, "CELL_ROWS", 20)
+    monkeypatch.setattr(ed, "BLOCK_ROWS", 15)
+    rng = np.random.default_rng(1)
+    vectors = [v for length in (3, 6) for v in rng.normal(size=(60, length)).round(1).tolist()]
+    vectors += [vectors[3]] * 30 + [vectors[70]] * 5 + [[2.0]] * 2
+    rows = [(i * 7 % 997, v) for i, v in enumerate(vectors)]
+
+    def linked(a, b):
+        return len(a) == len(b) and np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) >= 0.9
+
+    pairs = [(i, j) for i, a in rows for j, b in rows if i != j and linked(a, b)]
+    label = components([i for i, _ in rows], pairs)
+    found = ed.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found} == {
+        (i, sum(p[0] == i for p in pairs), label[i]) for i, _ in rows}
+
+
 def test_tables_without_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None), (2, [])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, ed.vector_links(rows).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
