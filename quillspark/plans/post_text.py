@@ -288,6 +288,34 @@ SELECT day, CAST(rnk AS INTEGER) AS rnk, hashtag, n_users, week_before, rise FRO
 
 # ------------------------------------------------------------- mentions
 
+def hashtag_usage_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtag usage by shard, by month, by both and in total: ``hashtag, level, shard, month, cnt, n_users``.
+
+    ``shard`` and ``month`` are NULL where a level does not use them.  Posts without a
+    time are a group of their own with a NULL month.  All levels come from one scan, counted first by
+    hashtag, shard, month and user.
+    """
+    month = F.trunc("posted_at", "month").alias("month")
+    once = (po.hashtag_tokens(_posts(spark, root), ["shard", month, "user_id"])
+            .groupBy("hashtag", "shard", "month", "user_id").agg(F.count(F.lit(1)).alias("cnt")))
+    tag, shard, month = F.col("hashtag"), F.col("shard"), F.col("month")
+    unused = F.grouping("shard") * 2 + F.grouping("month")
+    level = F.element_at(F.array(*map(F.lit, ["shard_month", "shard", "month", "total"])), (unused + 1).cast("int"))
+    return (once.groupingSets([[tag, shard], [tag, month], [tag, shard, month], [tag]], tag, shard, month)
+            .agg(level.alias("level"), F.sum("cnt").alias("cnt"), F.count_distinct("user_id").alias("n_users"))
+            .select("hashtag", "level", "shard", "month", "cnt", "n_users"))
+
+
+_HASHTAG_LEVEL_SQL = """
+SELECT hashtag, '{level}' AS level, {shard} AS shard, {month} AS month, count(*) AS cnt, count(DISTINCT user_id) AS n_users
+FROM t GROUP BY ALL"""
+
+HASHTAG_USAGE_LEVELS_SQL = f"""
+WITH t AS (SELECT shard, CAST(date_trunc('month', posted_at) AS DATE) AS m, user_id, unnest({_HASHTAG_LIST_SQL}) AS hashtag FROM tweet_text)
+""" + " UNION ALL ".join(_HASHTAG_LEVEL_SQL.format(level=level, shard=shard, month=month) for level, shard, month in (
+    ("shard", "t.shard", "NULL"), ("month", "NULL", "t.m"), ("shard_month", "t.shard", "t.m"), ("total", "NULL", "NULL")))
+
+
 _MENTION_LIST_SQL = (
     "list_transform(list_filter(flatten(list_transform("
     f"list_filter(regexp_split_to_array(coalesce(text, ''), '{_WS}'), "

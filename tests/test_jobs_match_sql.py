@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import pytest
 
+from quillspark.plans import full_profiles as fp
+from quillspark.plans import interest_rules as ir
 from quillspark.plans import intervals as iv
 from quillspark.plans import keyword_table as kt
 from quillspark.plans import post_reports as pr
@@ -41,6 +43,9 @@ JOBS = [
     (pt.monthly_post_profiles, pt.MONTHLY_POST_PROFILES_SQL),
     (pt.user_hashtag_profiles, pt.USER_HASHTAG_PROFILES_SQL),
     (pt.top_hashtags_per_shard, pt.TOP_HASHTAGS_PER_SHARD_SQL),
+    (pt.hashtag_usage_levels, pt.HASHTAG_USAGE_LEVELS_SQL),
+    (ir.interest_rules, ir.INTEREST_RULES_SQL),
+    (fp.full_dataset_profiles, fp.FULL_DATASET_PROFILES_SQL),
     (pt.hashtag_daily_counts, pt.HASHTAG_DAILY_COUNTS_SQL),
     (pt.mention_counts, pt.MENTION_COUNTS_SQL),
     (pt.mention_edges, pt.MENTION_EDGES_SQL),
