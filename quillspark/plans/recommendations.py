@@ -4,6 +4,9 @@ Users and hashtags get factors from who used what how often (implicit ALS).  A
 hashtag's score for a user is the product of their factors.  All hashtags are scored
 for all users: hashtags come in blocks of a fixed size, each sent to the tasks that
 hold the users, and a user keeps only the best of every block.
+
+This pays where users differ in what they write about.  Where all draw from the
+same hashtags, a list of the most used ones finds more.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ from quillspark.operators.ranking import top_k
 from quillspark.session import new_output_dir
 from quillspark.sources import tables
 
-RANK, ROUNDS, SEED = 32, 10, 23
-#: One use says so much more than none.
-CONFIDENCE = 20.0
+RANK, ROUNDS, SEED = 16, 10, 23
+#: How much more one use says than none, and how strongly factors are held near zero.
+CONFIDENCE, REGULARIZATION = 5.0, 1.0
 #: A hashtag of fewer users is not recommended: too little is known of who uses it.
 LEAST_USERS = 3
 #: Hashtags whose factors are sent to the tasks at once, and users scored at once.
@@ -76,7 +79,7 @@ def recommend(uses: DataFrame, k: int = 10) -> DataFrame:
      .select("user_id", F.col("user").cast("int"), F.col("tag").cast("int"), F.log1p("cnt").cast("float").alias("weight"))
      .write.parquet(f"{folder}/rated"))
     rated = spark.read.parquet(f"{folder}/rated")
-    model = ALS(rank=RANK, maxIter=ROUNDS, implicitPrefs=True, alpha=CONFIDENCE, regParam=0.1, seed=SEED,
+    model = ALS(rank=RANK, maxIter=ROUNDS, implicitPrefs=True, alpha=CONFIDENCE, regParam=REGULARIZATION, seed=SEED,
                 userCol="user", itemCol="tag", ratingCol="weight").fit(rated)
     known = rated.groupBy("user").agg(F.first("user_id").alias("user_id"), F.collect_list("tag").alias("used"))
     (model.userFactors.join(known, F.col("id") == F.col("user")).select("user_id", "used", "features")
