@@ -35,8 +35,8 @@ GROUP_CHARS, SHARE_CHARS = 16_000_000, 64_000_000
 #: Signs of scripts that put no spaces between words (Thai to Lao, Burmese, Khmer, kana, Han); each counts as a word.
 _UNSPACED = re.compile("([฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff])")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a pair's hash that are kept; the others would only take room.
-_KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+#: Bits of a hash that are kept.  With a billion different pairs one in a thousand is taken for another; more bits would only take room.
+_KEPT_BITS = np.uint64(0xFFFFFFFFFF000000)
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
