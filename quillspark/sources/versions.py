@@ -12,6 +12,7 @@ may write to a store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,12 @@ def part_folders(spark: SparkSession, store: str) -> dict[str, str]:
     return _newest(spark, store)[1]
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """All current parts as one table."""
-    return spark.read.parquet(*part_folders(spark, store).values())
+def read_store(spark: SparkSession, store: str, schema: str | None = None) -> DataFrame:
+    """All current parts as one table.  Give the ``schema`` where the store may still be empty."""
+    folders = part_folders(spark, store).values()
+    if schema is None:
+        return spark.read.parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def replace_part(rows: DataFrame, store: str, part: object) -> DataFrame:
@@ -63,6 +67,25 @@ def replace_parts(rows: DataFrame, store: str, by: str, parts: list) -> None:
     _publish(rows.sparkSession, store, {str(p): f"{folder}/_part={p}" for p in parts})
 
 
+def merge_parts(fresh: DataFrame, store: str, by: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``fresh`` rows with the stored rows of the parts that they fall in; other parts stay as they are.
+
+    ``merge`` gets both together and returns what to keep.  If rows that it gets twice change
+    nothing, a stopped call can be repeated.
+    """
+    spark = fresh.sparkSession
+    fresh = fresh.persist()
+    # At most one value per part of the store, so the list is small.
+    touched = [str(r[0]) for r in fresh.select(by).distinct().collect()]
+    if touched:
+        held = part_folders(spark, store)
+        old = [held[p] for p in touched if p in held]
+        rows = fresh.unionByName(spark.read.schema(fresh.schema).parquet(*old)) if old else fresh
+        # Few files for each part; a large part is split.
+        replace_parts(merge(rows).hint("rebalance", by), store, by, touched)
+    fresh.unpersist()
+
+
 def _publish(spark: SparkSession, store: str, changed: dict[str, str]) -> None:
     version, parts = _newest(spark, store)
     row = spark.createDataFrame([(version + 1, parts | changed)], MANIFEST_SCHEMA)

@@ -27,6 +27,7 @@ from quillspark.functions.pieces import keyword_pieces
 from quillspark.functions.timeline import utc_day
 from quillspark.operators import keywords as kw
 from quillspark.operators import posts as po
+from quillspark.operators import sessions as se
 from quillspark.sources import records, versions
 from quillspark.sources.tables import SCHEMAS
 
@@ -243,3 +244,16 @@ def start_daily_active_users(posts: DataFrame, store: str, checkpoint: str,
          .foreachBatch(_days_batch(store)).option("checkpointLocation", checkpoint))
     return _start(w, trigger)
 
+
+def start_user_sessions(posts: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                        pause_seconds: int = se.PAUSE_SECONDS) -> StreamingQuery:
+    """Keep the posting times behind user sessions in ``store``; ``plans.sessions.stored_sessions`` reads the sessions.
+
+    A batch rewrites only the days that it has posts of.  However late a post arrives, the
+    next read has it in its session, or finds two sessions joined by it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        slots = se.post_slots(batch, pause_seconds).withColumn("day", utc_day(F.timestamp_micros("slot")))
+        versions.merge_parts(slots, store, "day", lambda rows: se.merge_slots(rows, "day"))
+
+    return _start(posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)

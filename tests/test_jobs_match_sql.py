@@ -14,7 +14,10 @@ from quillspark.plans import post_reports as pr
 from quillspark.plans import post_text as pt
 from quillspark.plans import profile_variants as pv
 from quillspark.plans import raw_records as rr
+from quillspark.plans import retweets as rt
+from quillspark.plans import sessions as ss
 from quillspark.plans import similar_users as su
+from quillspark.plans import spellings as sp
 from rows import diff, duck_rows, spark_rows
 from conftest import duck_for
 
@@ -44,6 +47,9 @@ JOBS = [
     (pt.user_hashtag_profiles, pt.USER_HASHTAG_PROFILES_SQL),
     (pt.top_hashtags_per_shard, pt.TOP_HASHTAGS_PER_SHARD_SQL),
     (pt.hashtag_usage_levels, pt.HASHTAG_USAGE_LEVELS_SQL),
+    (ss.user_sessions, ss.USER_SESSIONS_SQL),
+    (rt.retweet_origins, rt.RETWEET_ORIGINS_SQL),
+    (sp.keyword_spellings, sp.KEYWORD_SPELLINGS_SQL),
     (ir.interest_rules, ir.INTEREST_RULES_SQL),
     (fp.full_dataset_profiles, fp.FULL_DATASET_PROFILES_SQL),
     (pt.hashtag_daily_counts, pt.HASHTAG_DAILY_COUNTS_SQL),
