@@ -19,6 +19,7 @@ segmented word by word, and a task keeps the ids of words it has seen.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -51,10 +52,11 @@ class PieceCodec(dict):
         lib, n = self.library, self.library.get_piece_size()
         self.pieces = [lib.id_to_piece(i) for i in range(n)]
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(n) if lib.is_byte(i)}
-        self.spelling = [bytes([int(p[3:5], 16)]) if lib.is_byte(i) else b"" if lib.is_control(i) else p.encode()
-                         for i, p in enumerate(self.pieces)]
+        self.spelling = pa.array([bytes([int(p[3:5], 16)]) if lib.is_byte(i) else b"" if lib.is_control(i) else p.encode()
+                                  for i, p in enumerate(self.pieces)], pa.binary())
         self.lead = int(lib.normalize("a") != "a")  # whether the normaliser puts a space before the text
         plain = [i for i in range(n) if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i))]
+        self.lengths = [len(p) for p in self.pieces]
         self.automaton = ahocorasick.Automaton()
         for i in plain:
             self.automaton.add_word(self.pieces[i], (i, len(self.pieces[i]), lib.get_score(i)))
@@ -68,50 +70,53 @@ class PieceCodec(dict):
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of normalised text; at equal scores the longer last piece wins."""
-        ends = [[] for _ in range(len(text) + 1)]
-        for last, piece in self.automaton.iter(text):  # follows the output links, longest piece first
-            ends[last + 1].append(piece)
-        back = self._by_score(text, ends) if self.apart is None else self._by_merges(text, ends)
+        tails = self._by_score(text) if self.apart is None else self._by_merges(text)
         ids, at = [], len(text)
         while at:
-            start, piece = back[at]
-            ids.extend(self._spelled(text[start:at])[::-1] if piece is None else [piece])
-            at = start
+            piece = tails[at]
+            if piece is None:
+                ids.extend(self._spelled(text[at - 1])[::-1])
+                at -= 1
+            else:
+                ids.append(piece)
+                at -= self.lengths[piece]
         return ids[::-1]
 
-    def _by_score(self, text: str, ends: list[list]) -> list[tuple[int, int | None]]:
-        """For every end of a prefix the start and id of its last piece, by the highest sum of scores."""
-        score, back = [0.0], [(0, None)]
+    def _by_score(self, text: str) -> list[int | None]:
+        """The last piece of every prefix, by the highest sum of scores; None for an uncovered character."""
+        ends = [[] for _ in range(len(text) + 1)]
+        for last, match in self.automaton.iter(text):  # follows the output links, longest piece first
+            ends[last + 1].append(match)
+        score, tails = [0.0], [None]
         for end, char in enumerate(text, 1):
-            best, step = float("-inf"), None
+            best, tail = float("-inf"), None
             for piece, length, value in ends[end]:
                 if score[end - length] + value > best:
-                    best, step = score[end - length] + value, (end - length, piece)
+                    best, tail = score[end - length] + value, piece
             if char not in self.automaton and score[end - 1] + self.unknown_score > best:
-                best, step = score[end - 1] + self.unknown_score, (end - 1, None)
+                best, tail = score[end - 1] + self.unknown_score, None
             score.append(best)
-            back.append(step)
-        return back
+            tails.append(tail)
+        return tails
 
-    def _by_merges(self, text: str, ends: list[list]) -> list[tuple[int, int | None]]:
+    def _by_merges(self, text: str) -> list[int | None]:
         """The same by the one piece that merging leaves apart from what is before it."""
-        back, apart, n = [(0, None)], self.apart, len(self.pieces)
-        for end in range(1, len(text) + 1):
-            step = (end - 1, None)
-            for piece, length, _ in ends[end]:
-                before = back[end - length][1]
-                if length > 1 and before is not None:
+        tails, apart, n, found = [None] * (len(text) + 1), self.apart, len(self.pieces), -1
+        for last, (piece, length, _) in self.automaton.iter(text):
+            if last == found:
+                continue
+            if length > 1:
+                before = tails[last + 1 - length]
+                if before is None:
+                    fits = self._borders(piece) is not None
+                else:
                     fits = apart.get(before * n + piece)
                     if fits is None:
                         fits = self._stay_apart(before, piece)
-                    if not fits:
-                        continue
-                elif length > 1 and self._borders(piece) is None:
+                if not fits:
                     continue
-                step = (end - length, piece)
-                break
-            back.append(step)
-        return back
+            tails[last + 1], found = piece, last
+        return tails
 
     def _stay_apart(self, before: int, piece: int) -> bool:
         """Whether merging the text of two pieces gives these two again.
@@ -162,7 +167,8 @@ class PieceCodec(dict):
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[stretch] = np.array(self.segment(stretch), "<u4").tobytes()
+        found = self.segment(stretch)
+        ids = self[stretch] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -171,8 +177,8 @@ class PieceCodec(dict):
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; as with any such model, what its normaliser changed stays changed."""
-        raw = b"".join(map(self.spelling.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        text = raw.decode("utf-8", "replace").replace(SPACE, " ")
+        spelled = self.spelling.take(pa.array(np.frombuffer(ids, "<u4")))
+        text = b"".join(spelled.buffers()[2:]).decode("utf-8", "replace").replace(SPACE, " ")
         return text[self.lead:] if text.startswith(" ") else text
 
 
