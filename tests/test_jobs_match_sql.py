@@ -10,10 +10,13 @@ from quillspark.plans import full_profiles as fp
 from quillspark.plans import interest_rules as ir
 from quillspark.plans import intervals as iv
 from quillspark.plans import keyword_table as kt
+from quillspark.plans import phrases as ph
 from quillspark.plans import post_reports as pr
 from quillspark.plans import post_text as pt
+from quillspark.plans import profile_history as hi
 from quillspark.plans import profile_variants as pv
 from quillspark.plans import raw_records as rr
+from quillspark.plans import retention as rn
 from quillspark.plans import retweets as rt
 from quillspark.plans import sessions as ss
 from quillspark.plans import similar_users as su
@@ -48,6 +51,9 @@ JOBS = [
     (pt.top_hashtags_per_shard, pt.TOP_HASHTAGS_PER_SHARD_SQL),
     (pt.hashtag_usage_levels, pt.HASHTAG_USAGE_LEVELS_SQL),
     (ss.user_sessions, ss.USER_SESSIONS_SQL),
+    (rn.weekly_user_retention, rn.WEEKLY_USER_RETENTION_SQL),
+    (hi.profile_history, hi.PROFILE_HISTORY_SQL),
+    (ph.phrase_profiles, ph.PHRASE_PROFILES_SQL),
     (rt.retweet_origins, rt.RETWEET_ORIGINS_SQL),
     (sp.keyword_spellings, sp.KEYWORD_SPELLINGS_SQL),
     (ir.interest_rules, ir.INTEREST_RULES_SQL),
