@@ -100,7 +100,9 @@ def fingerprint_groups(fps: DataFrame, max_bits: int) -> DataFrame:
     keyed = dealt.select("fp", _keys(max_bits).alias("key"))
     spans = (keyed.groupBy("key").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi"), F.count("fp").alias("n"))
              .where(F.col("lo") < F.col("hi")).checkpoint(eager=True))
-    crowded = (keyed.join(spans.where("n > 2").select("key", "lo", "hi"), "key").checkpoint(eager=True))
+    # The keys may be 64 times as many as the fingerprints, but Spark takes them for as small and
+    # would broadcast them through its driver; so all joins of keys are merges.
+    crowded = (keyed.join(spans.where("n > 2").select("key", "lo", "hi").hint("merge"), "key").checkpoint(eager=True))
     stars = (spans.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
              .unionByName(crowded.select(F.col("lo").alias("a"), F.col("fp").alias("b")))
              .unionByName(crowded.select(F.col("fp").alias("a"), F.col("hi").alias("b")))
@@ -108,9 +110,9 @@ def fingerprint_groups(fps: DataFrame, max_bits: int) -> DataFrame:
     groups = connected_components(fps.select(F.col("fp").alias("node")), stars)
     groups = groups.select(F.col("node").alias("fp"), F.col("component").alias("grp")).checkpoint(eager=True)
 
-    placed = crowded.select("key", "fp").join(groups, "fp")
+    placed = crowded.select("key", "fp").join(groups.hint("merge"), "fp")
     left, right = (placed.select("key", F.col("fp").alias(f"fp_{s}"), F.col("grp").alias(f"grp_{s}")) for s in "ab")
-    rest = (left.join(right, (left["key"] == right["key"]) & (F.col("grp_a") < F.col("grp_b"))
+    rest = (left.join(right.hint("merge"), (left["key"] == right["key"]) & (F.col("grp_a") < F.col("grp_b"))
                       & _near("fp_a", "fp_b", max_bits))
             .select(F.col("grp_a").alias("a"), F.col("grp_b").alias("b")).distinct().checkpoint(eager=True))
     if rest.isEmpty():

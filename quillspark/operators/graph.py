@@ -10,7 +10,9 @@ rewired towards the smallest node of each neighbourhood until every
 component is a star around its smallest node.  The number of rounds grows
 with the logarithm of the component size, not its diameter, and a hub node
 is handled by partial aggregation (its minimum neighbour) and a join, never
-by listing its neighbour pairs.
+by listing its neighbour pairs.  Its joins are merges: the sizes that Spark
+estimates for checkpointed edges may be far too low, and a broadcast passes
+through the Spark driver.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = both.where(F.col("v") > F.col("u")).join(m.hint("merge"), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _undirected(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    out = (e.join(m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    out = (e.join(m.hint("merge"), "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
            .unionByName(m.select(F.col("hi").alias("a"), F.col("m").alias("b"))))
     return _undirected(out)
 
@@ -70,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return (nodes.select("node").distinct().join(labels, "node", "left")
+    return (nodes.select("node").distinct().join(labels.hint("merge"), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from helpers import ODD_TEXTS, documents, empty
 from quillspark.llm import embedding_dedup as ed
@@ -53,6 +54,18 @@ def test_fingerprint_groups_match_all_pairs(spark):
         assert sorted(map(tuple, found)) == sorted(components(signed, linked).items())
 
 
+def test_index_keys_are_not_broadcast(spark):
+    # 20,000 fingerprints are small, the keys that they share are not.
+    fps = spark.range(20000).select((F.col("id") * (1 << 20)).alias("fp"))
+    setting = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        assert sd.fingerprint_groups(fps.checkpoint(), 4).count() == 20000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     found = sd.simhash_components(docs, 4, 4)
