@@ -204,11 +204,12 @@ HAVING coalesce(max(len(list_filter(string_split(keywords, ' '), lambda x: x <>
 def keyword_cooccurrence(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
     """Pairs of keywords used together in the same row, with rows and users.
 
-    Pairs are generated inside each row (no shuffle) from its distinct
-    keywords; the per-(pair, user) partial aggregation then shrinks the data
-    before the only exchanges.
+    The rows are dealt out by user while they are small.  Pairs are then
+    generated inside each row from its distinct keywords and counted by user
+    where they are, so that only one row for each pair and task is shuffled.
     """
-    rows = _rows(spark, root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = _rows(spark, root).select("user_id", "keywords").repartition(tasks, "user_id")
     sets = rows.select("user_id", F.array_sort(F.array_distinct(keyword_pieces("keywords"))).alias("ks"))
     firsts = sets.select("user_id", "ks", F.posexplode("ks").alias("_i", "keyword_a"))
     pairs = firsts.select("user_id", "keyword_a",

@@ -3,6 +3,8 @@ into the scan, partial top-k before the shuffle."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quillspark.plans import intervals as iv
@@ -26,6 +28,12 @@ def test_profiles_use_partial_window_group_limit(spark, sf01):
     assert "WindowGroupLimit" in p
 
 
+def test_keyword_pairs_are_counted_by_user_without_a_shuffle_of_their_own(spark, sf01):
+    p = plan(kt.keyword_cooccurrence(spark, sf01))
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, ", p)
+    assert not re.search(r"hashpartitioning\(keyword_a#\d+, keyword_b#\d+, user_id", p)
+
+
 def test_range_read_pushes_filter_and_prunes_columns(spark, sf01):
     p = plan(iv.user_range(spark, sf01))
     assert "PushedFilters: [IsNotNull(user_id), GreaterThanOrEqual(user_id" in p
