@@ -34,6 +34,9 @@ from quillspark.sources.tables import SCHEMAS
 # Default number of hash buckets of the in-place tables; a batch rewrites
 # only the buckets its keys fall in, so large tables want thousands.
 STORE_BUCKETS = 16
+# Parts of the hourly counts that are still open.  Every micro-batch loads and
+# stores each part, however little it holds, and only a few days are open.
+STATE_PARTITIONS = 16
 WATERMARK_DELAY = "2 days"
 WINDOW = "1 hour"
 
@@ -119,22 +122,28 @@ def hourly_hashtags(posts: DataFrame) -> DataFrame:
 _SINGLE_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def start_windowed_hashtag_counts(posts: DataFrame, out: str, checkpoint: str,
-                                  trigger: dict | None = None) -> StreamingQuery:
-    """Hourly hashtag counts, each window appended once the watermark passes its end."""
+def start_windowed_hashtag_counts(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                                  state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Hourly hashtag counts, each window appended once the watermark passes its end.
+
+    ``state_partitions`` holds for a new checkpoint; one that exists keeps its own number.
+    """
     w = (hourly_hashtags(posts).writeStream.format("parquet").outputMode("append")
          .option("path", out).option("checkpointLocation", checkpoint))
     conf = posts.sparkSession.conf
-    before = conf.get(_SINGLE_STATEFUL, None)
-    conf.set(_SINGLE_STATEFUL, "false")
+    wanted = {_SINGLE_STATEFUL: "false", "spark.sql.shuffle.partitions": str(state_partitions)}
+    before = {name: conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            conf.set(name, value)
         # The query copies the session settings when it starts.
         return _start(w, trigger)
     finally:
-        if before is None:
-            conf.unset(_SINGLE_STATEFUL)
-        else:
-            conf.set(_SINGLE_STATEFUL, before)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 # --------------------------------------------------------- in-place tables

@@ -62,6 +62,21 @@ def test_running_counts_and_profiles_equal_batch(spark, scratch):
     assert got_prof == want_prof
 
 
+def test_open_hours_are_kept_in_few_parts(spark, scratch):
+    _land(spark, f"{scratch}/land", 0, _posts(1, 4), "tweet_text")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        query = jobs.start_windowed_hashtag_counts(jobs.read_stream(spark, f"{scratch}/land", "tweet_text"),
+                                                   f"{scratch}/out", f"{scratch}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress} == {jobs.STATE_PARTITIONS}
+
+
 def test_first_arrival_is_the_smallest_shard_of_its_batch(spark, scratch):
     land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
     _land(spark, land, 0, [("a", 1, "x", None, 5), ("a", 1, "x", None, 3), ("b", 1, "x", None, 4)], "tweet_text")
