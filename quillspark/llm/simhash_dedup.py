@@ -14,6 +14,9 @@ Within a key, every fingerprint is first compared with the lowest and the
 highest one; what these stars connect is not compared again.  Only
 fingerprints of different groups under one key are then joined, so a large
 group of near copies gives links in proportion to its size, not all pairs.
+
+Every joined table here grows with the documents, so all joins are merges: a
+broadcast would pass through Spark's driver.
 """
 
 from __future__ import annotations
@@ -118,7 +121,7 @@ def fingerprint_groups(fps: DataFrame, max_bits: int) -> DataFrame:
     if rest.isEmpty():
         return groups
     merged = connected_components(groups.select(F.col("grp").alias("node")), rest)
-    return (groups.join(merged, groups["grp"] == merged["node"])
+    return (groups.join(merged.hint("merge"), groups["grp"] == merged["node"])
             .select("fp", F.col("component").alias("grp")))
 
 
@@ -133,10 +136,10 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     shared_root(docs.sparkSession)
     rows = fingerprints(docs, shingle_words).checkpoint(eager=True)
     firsts = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint(eager=True)
-    groups = fingerprint_groups(firsts.select("fp"), max_bits).join(firsts, "fp")
+    groups = fingerprint_groups(firsts.select("fp"), max_bits).join(firsts.hint("merge"), "fp")
     ids = groups.groupBy("grp").agg(F.min("first_id").alias("component_id"))
-    labels = groups.join(ids, "grp").select("fp", "component_id").checkpoint(eager=True)
-    return rows.join(labels, "fp").select("doc_id", "row_hash", "fp", "component_id")
+    labels = groups.join(ids.hint("merge"), "grp").select("fp", "component_id").checkpoint(eager=True)
+    return rows.join(labels.hint("merge"), "fp").select("doc_id", "row_hash", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -155,5 +158,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     doc_id = docs["doc_id"].cast("long")
     named = docs.withColumn("_row", F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id"),
                                              text_hash.alias("row_hash")))
-    return (named.join(kept, named["_row"] == kept["_kept_row"]).drop("_kept_row")
+    return (named.join(kept.hint("merge"), named["_row"] == kept["_kept_row"]).drop("_kept_row")
             .dropDuplicates(["_row"]).drop("_row"))

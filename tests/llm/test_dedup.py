@@ -77,6 +77,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sd.simhash_components(empty(docs)).collect() == [] == sd.keep_one_per_group(empty(docs)).collect()
 
 
+def test_near_copies_are_dropped_without_any_broadcast(spark):
+    docs = documents(spark)
+    setting = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        assert sd.keep_one_per_group(docs).count() > 0
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(ed, "CELL_ROWS", 40)
     monkeypatch.setattr(ed, "BLOCK_ROWS", 15)
