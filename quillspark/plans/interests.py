@@ -1,12 +1,12 @@
-"""Interest models learned from the keyword table with Spark MLlib.
+"""Interest models learned from the keyword table.
 
 A user is described by all of its keywords, each weighted 1 + floor(log2(count)),
 so a very active user weighs more without one account dominating.  Keywords are
 hashed to a fixed number of features, which bounds the cluster centres and
 topics that the Spark driver holds without leaving any keyword out.
 
-* ``user_interest_clusters``: k-means on L2-normalised weights.
-* ``topic_profiles``: LDA topics learned from all keyword rows in every round
+* ``user_interest_clusters``: MLlib's k-means on L2-normalised weights.
+* ``topic_profiles``: latent topics learned from all keyword rows in every round
   (expectation maximisation), then each user's topic mixture.
 * ``keyword_embeddings``: factors of the counts of keywords used near each
   other (implicit ALS); every such keyword gets a vector, and keywords, counts
@@ -16,7 +16,7 @@ topics that the Spark driver holds without leaving any keyword out.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.pieces import keyword_pieces
 from quillspark.operators import keywords as kw
+from quillspark.operators import topics
 from quillspark.operators.numbering import number_distinct
+from quillspark.operators.topics import TopicModel
 from quillspark.session import shared_root
 from quillspark.sources import tables
 
@@ -60,15 +62,10 @@ def user_interest_clusters(spark: SparkSession, root: str, k: int = 20) -> DataF
     return model.transform(docs).select("user_id", F.col("cluster").cast("int"))
 
 
-def fit_topics(rows: DataFrame, k: int = 10, max_iter: int = 20) -> PipelineModel:
-    """LDA topics over keyword rows as documents; every round uses all rows."""
-    shared_root(rows.sparkSession)
-    docs = rows.select(keyword_pieces("keywords").alias("terms")).where(F.size("terms") > 0)
-    pipe = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TOPIC_FEATURES),
-        LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="em", featuresCol="features", topicDistributionCol="mix"),
-    ])
-    return pipe.fit(docs)
+def fit_topics(rows: DataFrame, k: int = 10, max_iter: int = 20) -> TopicModel:
+    """Topics over keyword rows as documents; every round uses all rows."""
+    docs = rows.select(keyword_pieces("keywords").alias("terms"))
+    return topics.fit_topics(docs, k, max_iter, TOPIC_FEATURES, SEED)
 
 
 def topic_profiles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

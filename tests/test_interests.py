@@ -54,6 +54,17 @@ def test_topic_mixtures_separate_vocabularies(spark):
     assert len(odd) == 1 and len(even) == 1 and odd != even
 
 
+def test_topics_do_not_depend_on_how_rows_are_dealt_out(spark):
+    rows = _made_up_rows(spark, n_users=30)
+    docs = it.user_documents(rows)
+
+    def mixtures(dealt):
+        mixed = it.fit_topics(dealt, k=3, max_iter=3).transform(docs).orderBy("user_id")
+        return np.array([r["m"] for r in mixed.select(vector_to_array("mix").alias("m")).collect()])
+
+    assert np.allclose(mixtures(rows.repartition(5, "load_seq")), mixtures(rows.coalesce(1)), atol=1e-4)
+
+
 def test_embeddings_place_co_used_keywords_together(spark):
     """Made-up rows drawn from six small vocabularies: a keyword's nearest
     neighbour should come from its own vocabulary."""
