@@ -16,9 +16,12 @@ from quillspark.operators import keywords as kw
 from quillspark.operators import posts as po
 from quillspark.plans.post_text import KEYWORD_LIST_OF_TEXT_SQL
 from quillspark.plans.raw_records import PARSED_RECORDS_SQL, write_parsed
-from quillspark.session import new_output_dir
+from quillspark.session import new_output_dir, tasks_of
 from quillspark.sources import files, tables
 
+#: A task's posts are merged, and their keywords counted, in memory.
+POSTS_PER_TASK = 100_000
+
 
 def merge_deliveries(records: DataFrame) -> DataFrame:
     """``user_id, text``: one row for each post of ``records`` (post_id, user_id, text).
@@ -39,13 +42,15 @@ def full_dataset_profiles(spark: SparkSession, root: str, out: str | None = None
     """
     out = out or new_output_dir(spark, "full_dataset_profiles")
     raw, _ = write_parsed(tables.tweet_lines(spark, root), out)
+    parsed = tables.tweet_text(spark, root)
     columns = ["post_id", "user_id", "text"]
-    posts = merge_deliveries(po.spread(tables.tweet_text(spark, root)).select(*columns).unionByName(raw.select(*columns)))
-    counts = (po.post_keyword_tokens(posts.where("user_id IS NOT NULL"), ["user_id"])
-              .groupBy("user_id", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
-    files.write_table(kw.top_keywords(counts).select("user_id", "keyword", "cnt", "rnk"), f"{out}/profiles", mode="overwrite")
-    profiles = spark.read.parquet(f"{out}/profiles")
-    files.write_csv(render_profiles(profiles), f"{out}/profile_file", mode="overwrite")
+    with tasks_of(spark, parsed.count() + raw.count(), POSTS_PER_TASK):
+        posts = merge_deliveries(po.spread(parsed).select(*columns).unionByName(raw.select(*columns)))
+        counts = (po.post_keyword_tokens(posts.where("user_id IS NOT NULL"), ["user_id"])
+                  .groupBy("user_id", "keyword").agg(F.count(F.lit(1)).alias("cnt")))
+        files.write_table(kw.top_keywords(counts).select("user_id", "keyword", "cnt", "rnk"), f"{out}/profiles", mode="overwrite")
+        profiles = spark.read.parquet(f"{out}/profiles")
+        files.write_csv(render_profiles(profiles), f"{out}/profile_file", mode="overwrite")
     return profiles
 
 

@@ -10,6 +10,8 @@ executor can reach.  It is read from the session: the setting
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,22 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder path, not yet created, unique to this run of ``job``."""
     return f"{shared_root(spark)}/quillspark/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def tasks_of(spark: SparkSession, n_rows: int, rows_per_task: int) -> Iterator[None]:
+    """Within it, shuffles deal ``n_rows`` out to so many tasks that each gets about ``rows_per_task`` at most.
+
+    A task's memory then does not grow with the input.  It holds for what is
+    run inside, not for results that are worked out later.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_task))
+    wanted = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

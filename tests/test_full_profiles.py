@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from quillspark.plans import full_profiles
 from quillspark.plans.full_profiles import full_dataset_profiles, merge_deliveries
 
 
@@ -32,3 +33,17 @@ def test_repeated_deliveries_change_nothing(spark, scratch):
     rejected = spark.read.parquet(f"{scratch}/once/out/parsed").where("status = 'quarantine'").collect()
     assert [(r["record"], bool(r["reason"])) for r in rejected] == [("5,none,lost", True)]
     assert spark.read.csv(f"{scratch}/once/out/profile_file").count() == 2
+
+
+def test_more_posts_are_dealt_out_to_more_tasks(spark, scratch, monkeypatch):
+    # Made-up posts for this test.
+    monkeypatch.setattr(full_profiles, "POSTS_PER_TASK", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    (spark.range(200).selectExpr("CAST(id AS STRING) AS post_id", "id AS user_id", "concat('word', id) AS text",
+                                 "CAST(NULL AS TIMESTAMP) AS posted_at", "1 AS shard").write.parquet(f"{scratch}/tweet_text.parquet"))
+    (spark.createDataFrame([("tweet_text_25/chunk-1.csv", 1, "1000,1,last")], "file_name string, line_no long, record string")
+     .write.parquet(f"{scratch}/tweet_lines.parquet"))
+    profiles = full_dataset_profiles(spark, scratch, f"{scratch}/out")
+    assert profiles.count() == 201
+    assert len(profiles.inputFiles()) > 50
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
