@@ -81,9 +81,10 @@ def neighbour_counts(rows: DataFrame) -> DataFrame:
     """``a, b, cnt``: how often keyword b stands within ``NEIGHBOURS`` places of keyword a, in both directions."""
     placed = rows.select(keyword_pieces("keywords").alias("ks")).select("ks", F.posexplode("ks").alias("i", "a"))
     after = placed.select("a", F.explode(F.slice("ks", F.col("i") + 2, NEIGHBOURS)).alias("b")).where("a <> b")
-    once = after.groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    return (once.unionByName(once.select(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
-            .groupBy("a", "b").agg(F.sum("cnt").alias("cnt")))
+    # Counted once for both directions, so that each pair is shuffled once.
+    once = (after.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("cnt")))
+    return once.unionByName(once.select(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
 
 
 def fit_embeddings(rows: DataFrame, dim: int = 50, rounds: int = 10) -> DataFrame:
